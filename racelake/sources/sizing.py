@@ -1,0 +1,21 @@
+"""Size checks that guard broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup broadcast to every executor must stay far below executor memory.
+# 1M narrow rows is a few tens of MB.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when the side turns out to be large; beyond the bound the join is left to
+    the planner (sort-merge, or adaptive re-planning at run time).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
