@@ -325,3 +325,20 @@ def event_length_loose_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.landed_file_summary(_raw(spark, folder))
+
+
+# ------------------------------------------------------- landed file layout
+
+
+def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    from racelake.sources import csv_text
+    from racelake.sources.tables import read_table
+
+    return csv_text.manifest(read_table(spark, folder, "landing_lines"))
+
+
+def landing_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    from racelake.sources import csv_text
+    from racelake.sources.tables import read_table
+
+    return csv_text.header_check(read_table(spark, folder, "landing_lines"))
