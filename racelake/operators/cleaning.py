@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.functions import rules as R
-from racelake.operators.parsing import parse_results
+from racelake.operators.parsing import evaluated_once, parse_results
 from racelake.settings import (
     CLEAN_COLUMNS,
     DEFAULT_RULES,
@@ -46,9 +46,11 @@ def filter_identified_athletes(
 
 
 def apply_row_rules(parsed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """All row-level rules, in the published order."""
+    """All row-level rules, in the published order, over the parsed columns
+    computed once."""
     return (
-        parsed.transform(filter_valid_performance, rules)
+        evaluated_once(parsed)
+        .transform(filter_valid_performance, rules)
         .transform(filter_min_year, rules)
         .transform(filter_stage_races)
         .transform(filter_plausible_speed, rules)
@@ -92,7 +94,7 @@ def rejected_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     reason = F.lit(None).cast("string")
     for name, rule in reversed(R.ordered_rules(rules)):
         reason = F.when(~R.passes(rule), F.lit(name)).otherwise(reason)
-    tagged = parsed.withColumn("reason", reason)
+    tagged = evaluated_once(parsed).withColumn("reason", reason)
 
     failed = tagged.filter(F.col("reason").isNotNull())
     passed = tagged.filter(F.col("reason").isNull())

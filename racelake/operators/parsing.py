@@ -84,6 +84,20 @@ def parse_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return step3.select(*PARSED_COLUMNS, *extra)
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """Pin the columns of ``df`` so that later filters read them instead of
+    recomputing them.
+
+    Filters on derived columns are normally pushed below the projection
+    that derives them, inlining the whole parse (several regular
+    expressions, splits and casts per rule) into each predicate. Emitting
+    the row through a one-element generator keeps the parse in a single
+    projection: predicates on generated columns cannot move below it, and
+    the generator itself is code-generated with no extra exchange.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def surrogate_keys(raw: DataFrame) -> DataFrame:
     """Only the source columns the keys read, and the four keys."""
     country = F.upper("athlete_country")

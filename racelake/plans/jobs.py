@@ -15,7 +15,7 @@ from racelake.operators import audits, cleaning, diagnostics, distributions, par
 from racelake.operators.star import Star, build_star
 from racelake.plans.staging import stage
 from racelake.settings import CLEAN_COLUMNS, RAW_RESULT_COLUMNS
-from racelake.sources.tables import read_countries, read_results
+from racelake.sources.tables import read_countries, read_results, spread
 
 # The large race series of the results source; the default event for the
 # single-event lookups.
@@ -27,7 +27,7 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_results(_raw(spark, folder))
+    return cleaning.clean_results(spread(_raw(spark, folder)))
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -51,7 +51,7 @@ def clean_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_results(spark: SparkSession, folder: str) -> DataFrame:
-    return stage(cleaning.rejected_results(_raw(spark, folder)), "rejected_results")
+    return stage(cleaning.rejected_results(spread(_raw(spark, folder))), "rejected_results")
 
 
 # ---------------------------------------------------------------- star tables
@@ -159,7 +159,7 @@ def approx_finish_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_row_loss(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    return audits.audit_row_loss(raw, cleaning.clean_results(raw))
+    return audits.audit_row_loss(raw, cleaning.clean_results(spread(raw)))
 
 
 def audit_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +175,7 @@ def audit_performance_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parsing.parse_results(_raw(spark, folder))
+    parsed = parsing.parse_results(spread(_raw(spark, folder)))
     clean = cleaning.clean_parsed(parsed)
     return audits.audit_rule_violations({"clean": clean, "parsed": parsed})
 
@@ -217,7 +217,7 @@ def duplicate_result_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def athlete_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parsing.parse_results(_raw(spark, folder))
+    parsed = parsing.parse_results(spread(_raw(spark, folder)))
     clean = cleaning.clean_parsed(parsed, keep=("source_athlete_id",))
     return diagnostics.athlete_id_collisions(clean)
 
@@ -261,7 +261,7 @@ def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_shape(
         {
             "raw": (raw, len(RAW_RESULT_COLUMNS)),
-            "clean": (cleaning.clean_results(raw), len(CLEAN_COLUMNS)),
+            "clean": (cleaning.clean_results(spread(raw)), len(CLEAN_COLUMNS)),
         }
     )
 

@@ -20,6 +20,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when its files give fewer
+    input splits than there are cores (e.g. a few single-row-group files).
+
+    Large inputs already arrive in many splits, and are returned unchanged,
+    so no exchange is added where the scan itself is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_results(
     spark: SparkSession, folder: str, names: tuple[str, ...] = RESULT_TABLES
 ) -> DataFrame:
