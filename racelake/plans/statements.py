@@ -14,7 +14,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 BASE = "star_schema_base"
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Job name -> complete SQL statement."""
     base = (SQL_DIR / f"{BASE}.sql").read_text()
     out = {}

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from racelake.plans import jobs
-from racelake.plans.oracle import oracle_queries
+from racelake.plans.statements import sql_statements
 
 TABLES = ("race_results", "late_results", "country_codes", "landing_lines")
 
@@ -58,20 +58,20 @@ def duck(sf001):
     return _connect(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(sql_statements()))
 def test_job_matches_sql(spark, duck, sf001, name):
-    expected = duck.execute(oracle_queries()[name]).fetchall()
+    expected = duck.execute(sql_statements()[name]).fetchall()
     got = [tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]
     assert _same_rows(expected, got), name
 
 
 @pytest.mark.parametrize(
-    "name", sorted(n for n in oracle_queries() if n not in DEPENDS_ON_SURVIVOR)
+    "name", sorted(n for n in sql_statements() if n not in DEPENDS_ON_SURVIVOR)
 )
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     if not os.path.isdir(odd_dir):
         pytest.skip("no odd-row tables")
     con = _connect(odd_dir)
-    expected = con.execute(oracle_queries()[name]).fetchall()
+    expected = con.execute(sql_statements()[name]).fetchall()
     got = [tuple(r) for r in getattr(jobs, name)(spark, odd_dir).collect()]
     assert _same_rows(expected, got), name
