@@ -21,14 +21,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when its files give fewer
-    input splits than there are cores (e.g. a few single-row-group files).
+    """Spread a scan over the session's cores when it reads fewer files than
+    there are cores (a few single-row-group files give a task per file).
 
-    Large inputs already arrive in many splits, and are returned unchanged,
-    so no exchange is added where the scan itself is parallel.
+    The file count comes from the folder listing, before any data is read.
+    Large inputs arrive in many files and are returned unchanged, so no
+    exchange is added where the scan itself is parallel.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 
