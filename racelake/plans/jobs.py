@@ -342,3 +342,8 @@ def landing_header_check(spark: SparkSession, folder: str) -> DataFrame:
     from racelake.sources.tables import read_table
 
     return csv_text.header_check(read_table(spark, folder, "landing_lines"))
+
+
+def rejected_results_summary(spark: SparkSession, folder: str) -> DataFrame:
+    rejected = cleaning.rejected_results(spread(_raw(spark, folder)))
+    return diagnostics.rejected_results_summary(rejected)

@@ -150,3 +150,20 @@ def test_duplicate_groups_and_collisions(spark):
     ]
     audit = audits.audit_duplicate_groups(clean_results(df)).collect()[0]
     assert (audit.duplicate_groups, audit.total_rows) == (1, 3)
+
+
+def test_rejection_summary_accounts_for_all_dropped_rows(spark, sf001):
+    from racelake.plans import jobs
+
+    summary = jobs.rejected_results_summary(spark, sf001).collect()
+    raw = jobs._raw(spark, sf001).count()
+    clean = jobs.clean_results(spark, sf001).count()
+    assert sum(r.rows for r in summary) == raw - clean
+    assert {r.reason for r in summary} <= {
+        "format", "before_2000", "stage_race", "speed", "unidentified", "duplicate"
+    }
+    by_reason = Counter()
+    for r in summary:
+        by_reason[r.reason] += r.rows
+    direct = Counter(r.reason for r in jobs.rejected_results(spark, sf001).collect())
+    assert by_reason == direct
