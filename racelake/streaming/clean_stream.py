@@ -33,4 +33,4 @@ def run_clean_stream(
 ) -> RunStats:
     """Append the cleaned rows of newly ingested raw rows, then stop."""
     raw = spark.readStream.schema(RAW_RESULT_DDL).parquet(raw_table)
-    return run_available(clean_stream(raw, rules), clean_table, checkpoint, "clean_results")
+    return run_available(clean_stream(raw, rules), clean_table, checkpoint)

@@ -41,11 +41,14 @@ def csv_stream(spark: SparkSession, folder: str, schema_ddl: str) -> DataFrame:
     )
 
 
-def run_available(stream: DataFrame, table_path: str, checkpoint: str, name: str) -> RunStats:
-    """Append everything new in ``stream`` to a Parquet table, then stop."""
+def run_available(stream: DataFrame, table_path: str, checkpoint: str) -> RunStats:
+    """Append everything new in ``stream`` to a Parquet table, then stop.
+
+    Progress lives in ``checkpoint``: a later run (or a restart after a
+    failure) resumes where the last committed batch ended.
+    """
     query: StreamingQuery = (
         stream.writeStream.format("parquet")
-        .queryName(name)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
@@ -62,15 +65,11 @@ def ingest_results(
     spark: SparkSession, landing: str, table_path: str, checkpoint: str
 ) -> RunStats:
     """Append newly landed result files to the raw results table."""
-    return run_available(
-        csv_stream(spark, landing, RAW_RESULT_DDL), table_path, checkpoint, "ingest_raw_results"
-    )
+    return run_available(csv_stream(spark, landing, RAW_RESULT_DDL), table_path, checkpoint)
 
 
 def ingest_countries(
     spark: SparkSession, landing: str, table_path: str, checkpoint: str
 ) -> RunStats:
     """Append newly landed country lookup files to the raw countries table."""
-    return run_available(
-        csv_stream(spark, landing, COUNTRY_DDL), table_path, checkpoint, "ingest_raw_countries"
-    )
+    return run_available(csv_stream(spark, landing, COUNTRY_DDL), table_path, checkpoint)
