@@ -9,7 +9,7 @@ and the hash aggregate combines repeats map-side before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions import rules as R
@@ -84,28 +84,31 @@ def clean_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 def rejected_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every raw row that cleaning drops, with the first rule it fails.
 
-    Rows that pass all row rules but repeat an identity already kept are
-    rejected as ``duplicate``: within each identity group the first row in
-    (source_file, landing order) stays and the others are quarantined. The
-    window is partitioned by the full identity (athlete id included), so it
-    needs no single large group.
+    Rows that pass all row rules but repeat a result identity are rejected
+    as ``duplicate``: one row per identity is kept and the others are
+    quarantined. The kept row is chosen by a grouped ``min`` over a row
+    number (map-side partial aggregation, so even a group of copies holding
+    a large share of all rows is reduced before the exchange), and the
+    copies are found by joining back on the identity, a join that adaptive
+    execution splits when one identity is heavily skewed. No group is ever
+    gathered into a single task.
     """
     parsed = parse_results(raw.withColumn("_raw_country", F.col("athlete_country")), rules)
     reason = F.lit(None).cast("string")
     for name, rule in reversed(R.ordered_rules(rules)):
         reason = F.when(~R.passes(rule), F.lit(name)).otherwise(reason)
-    tagged = evaluated_once(parsed).withColumn("reason", reason)
+    tagged = evaluated_once(parsed).withColumns(
+        {"reason": reason, "_row": F.monotonically_increasing_id()}
+    )
 
     failed = tagged.filter(F.col("reason").isNotNull())
     passed = tagged.filter(F.col("reason").isNull())
-    order_cols = [c for c in ("landed_at", "source_file") if c in raw.columns]
-    order = [F.col(c).asc_nulls_last() for c in order_cols] + [F.col("result_id")]
-    w = Window.partitionBy(*RESULT_IDENTITY).orderBy(*order)
+    kept = passed.groupBy(*RESULT_IDENTITY).agg(F.min("_row").alias("_kept_row"))
     dupes = (
-        passed.withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") > 1)
+        passed.join(kept, [passed[k].eqNullSafe(kept[k]) for k in RESULT_IDENTITY])
+        .filter(F.col("_row") != F.col("_kept_row"))
+        .select(passed["*"])
         .withColumn("reason", F.lit("duplicate"))
-        .drop("_rank")
     )
     # Quarantined rows keep the landed values, so the country is the raw one.
     out_cols = [
@@ -113,4 +116,6 @@ def rejected_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
         for c in RAW_RESULT_COLUMNS
     ]
     extra = ["source_file"] if "source_file" in raw.columns else []
-    return failed.unionByName(dupes).select(*out_cols, *extra, "reason")
+    return failed.select(*out_cols, *extra, "reason").unionByName(
+        dupes.select(*out_cols, *extra, "reason")
+    )
