@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from racelake.settings import DEFAULT_RULES, CleaningRules
+from racelake.settings import DEFAULT_RULES, KM_PER_MILE, CleaningRules
 
 
 def _col(c: str | Column) -> Column:
@@ -85,11 +85,15 @@ def average_speed_kmh(
     """Speed recomputed from length and performance.
 
     Distance events: length / hours taken. Time-limited events: km / hours
-    allowed. Miles are not converted, as published.
+    allowed. Miles are not converted, as published, unless
+    ``rules.convert_miles`` is set.
     """
     unit, value, seconds, km = map(_col, (unit, value, seconds, km))
+    length = value
+    if rules.convert_miles:
+        length = F.when(unit == "mi", value * F.lit(KM_PER_MILE)).otherwise(value)
     return F.when(
-        unit.isin(*rules.distance_units) & (seconds > 0), value / (seconds / F.lit(3600.0))
+        unit.isin(*rules.distance_units) & (seconds > 0), length / (seconds / F.lit(3600.0))
     ).when(unit.isin(*rules.duration_units) & (value > 0), km / value)
 
 
@@ -100,14 +104,30 @@ def athlete_age(
     return (_col(year) - _col(birth_year)).try_cast("int")
 
 
-def start_date(dates: str | Column = "event_dates") -> Column:
+def start_date(dates: str | Column = "event_dates", rules: CleaningRules = DEFAULT_RULES) -> Column:
     """Text before the first ``-`` read as ``dd.MM.yyyy``; NULL if no such day.
 
     Full ranges (``dd.MM.yyyy-dd.MM.yyyy``) give their first day; short
-    ranges (``05.-06.01.2018``) give NULL.
+    ranges (``05.-06.01.2018``, ``05.01.-06.01.2018``) give NULL unless
+    ``rules.complete_date_ranges`` is set, in which case the missing month
+    and year come from the end date.
     """
-    first = F.substring_index(_col(dates), "-", 1)
-    return F.try_to_date(first, "dd.MM.yyyy")
+    text = _col(dates)
+    parsed = F.try_to_date(F.substring_index(text, "-", 1), "dd.MM.yyyy")
+    if not rules.complete_date_ranges:
+        return parsed
+    day_only = r"^([0-9]{2})\.-[0-9]{2}\.([0-9]{2})\.([0-9]{4})$"
+    day_month = r"^([0-9]{2})\.([0-9]{2})\.-[0-9]{2}\.[0-9]{2}\.([0-9]{4})$"
+    completed = F.coalesce(
+        *[
+            F.try_to_date(
+                F.concat_ws(".", *[F.regexp_extract(text, p, i) for i in (1, 2, 3)]),
+                "dd.MM.yyyy",
+            )
+            for p in (day_only, day_month)
+        ]
+    )
+    return F.coalesce(parsed, completed)
 
 
 def date_key(date: str | Column) -> Column:

@@ -57,7 +57,7 @@ def parse_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
             "event_value": measures.event_value("event_distancelength"),
             "event_unit": measures.event_unit("event_distancelength"),
             "_perf_token": measures.performance_token("athlete_performance"),
-            "event_start_date": measures.start_date("event_dates"),
+            "event_start_date": measures.start_date("event_dates", rules),
         }
     )
     step2 = step1.withColumns(

@@ -194,3 +194,18 @@ def landed_file_summary(raw: DataFrame) -> DataFrame:
         F.min("year_of_event").alias("min_year"),
         F.max("year_of_event").alias("max_year"),
     )
+
+
+def preview_rows(
+    df: DataFrame,
+    columns: Sequence[str],
+    predicate: F.Column | None = None,
+    n: int = 20,
+    order: Sequence[str] | None = None,
+) -> DataFrame:
+    """The first ``n`` rows of chosen columns, optionally filtered, in a
+    stated order (the chosen columns by default), so a preview is
+    repeatable. The limit is the feature here: a top-n read."""
+    rows = df if predicate is None else df.filter(predicate)
+    by = [F.col(c).asc_nulls_last() for c in (order or columns)]
+    return rows.select(*columns).orderBy(*by).limit(n)

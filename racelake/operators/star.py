@@ -28,9 +28,19 @@ from racelake.settings import CALENDAR_END, CALENDAR_START, FACT_COLUMNS
 from racelake.sources.sizing import small_side
 
 
-def dim_country(countries: DataFrame) -> DataFrame:
+def dim_country(countries: DataFrame, unique_codes: bool = False) -> DataFrame:
     """One row per lookup row (no dedup, trimming or case change), keyed by a
-    hash of the code, so a repeated code repeats its id."""
+    hash of the code, so a repeated code repeats its id.
+
+    With ``unique_codes`` (a correction, off by default) a repeated code
+    keeps one row, the least (name, continent), so it no longer multiplies
+    fact rows and country counts.
+    """
+    if unique_codes:
+        pick = F.min(F.struct("country_name", "continent")).alias("_row")
+        countries = countries.groupBy("country_code").agg(pick).select(
+            "country_code", "_row.country_name", "_row.continent"
+        )
     return countries.select(
         keys.country_key("country_code").alias("country_id"),
         "country_code",
@@ -125,9 +135,11 @@ class Star:
         }
 
 
-def build_star(spark: SparkSession, silver: DataFrame, countries: DataFrame) -> Star:
+def build_star(
+    spark: SparkSession, silver: DataFrame, countries: DataFrame, unique_codes: bool = False
+) -> Star:
     """All five tables from the cleaned results and the raw country lookup."""
-    country = dim_country(countries)
+    country = dim_country(countries, unique_codes)
     return Star(
         fct_results=fct_results(silver, country),
         dim_event=dim_event(silver),

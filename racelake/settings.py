@@ -19,6 +19,15 @@ class CleaningRules:
     placeholder_country: str = "XXX"
     distance_units: tuple[str, ...] = ("km", "mi")
     duration_units: tuple[str, ...] = ("h",)
+    # Corrections that change published answers; off by default.
+    # convert_miles: speeds of mile races in km/h (published speeds are mph).
+    convert_miles: bool = False
+    # complete_date_ranges: read short ranges (05.-06.01.2018,
+    # 05.01.-06.01.2018) with the month and year of their end date.
+    complete_date_ranges: bool = False
+
+
+KM_PER_MILE = 1.609344
 
 
 DEFAULT_RULES = CleaningRules()

@@ -167,3 +167,38 @@ def test_rejection_summary_accounts_for_all_dropped_rows(spark, sf001):
         by_reason[r.reason] += r.rows
     direct = Counter(r.reason for r in jobs.rejected_results(spark, sf001).collect())
     assert by_reason == direct
+
+
+def test_correction_options_are_off_by_default(spark):
+    from racelake.operators.parsing import parse_results
+    from racelake.settings import CleaningRules
+
+    df = rows(
+        spark,
+        {"event_distancelength": "50mi", "athlete_performance": "10:00:00 h"},
+        {"event_dates": "05.-06.01.2018"},
+        {"event_dates": "05.01.-06.01.2018"},
+    )
+    default = parse_results(df).collect()
+    fixed = parse_results(df, CleaningRules(convert_miles=True, complete_date_ranges=True)).collect()
+    assert default[0].athlete_avg_speed_kmh == 5.0
+    assert abs(fixed[0].athlete_avg_speed_kmh - 5.0 * 1.609344) < 1e-12
+    assert [r.date_id for r in default[1:]] == [None, None]
+    assert [r.date_id for r in fixed[1:]] == [20180105, 20180105]
+
+
+def test_unique_codes_option(spark):
+    from racelake.operators.star import dim_country
+
+    countries = _countries(spark, [("SWE", "Sweden", "Europe"), ("SWE", "SWEDEN", "Europe")])
+    assert dim_country(countries).count() == 2
+    one = dim_country(countries, unique_codes=True).collect()
+    assert [(r.country_code, r.country_name) for r in one] == [("SWE", "SWEDEN")]
+
+
+def test_preview_rows_is_ordered_and_filtered(spark):
+    from racelake.operators.profiling import preview_rows
+
+    df = rows(spark, {"athlete_country": "XXX", "source_athlete_id": 3}, {"athlete_country": "XXX", "source_athlete_id": 1}, {})
+    out = preview_rows(df, ["source_athlete_id", "athlete_country"], F.col("athlete_country") == "XXX", n=1)
+    assert [tuple(r) for r in out.collect()] == [(1, "XXX")]

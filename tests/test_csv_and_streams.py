@@ -131,3 +131,11 @@ def test_incremental_refresh_runs(spark, tmp_path):
     assert all(refresh.stored_table(spark, root, v) is not None for v in views)
     assert os.path.isdir(os.path.join(root, "gold", "dim_date"))
     assert BASE["event_name"] in {r.event_name for r in refresh.stored_table(spark, root, "dim_event").collect()}
+
+
+def test_inferred_schema_reads_a_stream_schema(spark):
+    recs = csv_text.records(_files(spark))
+    schema = csv_text.inferred_schema(csv_text.infer_types(recs))
+    assert [f.name for f in schema.fields][:3] == ["year_of_event", "event_dates", "event_name"]
+    assert schema["year_of_event"].dataType.simpleString() == "int"
+    assert schema["athlete_year_of_birth"].dataType.simpleString() == "double"
