@@ -23,8 +23,16 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
     lo = v.select(F.min("v")).scalar()
     hi = v.select(F.max("v")).scalar()
     width = (hi - lo) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("v") - lo) / width).cast("int") + 1
-    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
+    v_ = F.col("v")
+    guess = F.floor((v_ - lo) / width).cast("int") + 1
+    # Floating-point division can land one bin off at an edge; the bounds as
+    # stated (lo + (b-1)w <= v < lo + bw) decide.
+    exact = (
+        F.when(v_ < lo + (guess - 1) * width, guess - 1)
+        .when(v_ >= lo + guess * width, guess + 1)
+        .otherwise(guess)
+    )
+    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(exact, F.lit(1)), F.lit(bins)))
     counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     return counts.select(
         "bin",
