@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from racelake.operators.cleaning import apply_row_rules, dedupe_results
 from racelake.operators.parsing import parse_results
 from racelake.settings import CLEAN_COLUMNS, DEFAULT_RULES, RAW_RESULT_DDL, CleaningRules
-from racelake.streaming.ingest import RunStats, run_available
+from racelake.streaming.ingest import FILES_PER_BATCH, RunStats, run_available
 
 
 def clean_stream(raw_stream: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -30,7 +30,12 @@ def run_clean_stream(
     clean_table: str,
     checkpoint: str,
     rules: CleaningRules = DEFAULT_RULES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> RunStats:
     """Append the cleaned rows of newly ingested raw rows, then stop."""
-    raw = spark.readStream.schema(RAW_RESULT_DDL).parquet(raw_table)
+    raw = (
+        spark.readStream.schema(RAW_RESULT_DDL)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(raw_table)
+    )
     return run_available(clean_stream(raw, rules), clean_table, checkpoint)

@@ -17,6 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from racelake.settings import COUNTRY_DDL, RAW_RESULT_DDL
 
+# Files per micro-batch: a backlog (first load, or a stream that was stopped
+# for a while) is taken in several bounded batches within one run instead of
+# one batch of every waiting file. Every file is still read in that run.
+FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class RunStats:
@@ -26,10 +31,13 @@ class RunStats:
     input_rows: int
 
 
-def csv_stream(spark: SparkSession, folder: str, schema_ddl: str) -> DataFrame:
+def csv_stream(
+    spark: SparkSession, folder: str, schema_ddl: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A stream of the data records of header CSV files under ``folder``."""
     return (
         spark.readStream.schema(schema_ddl)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("header", "true")
         .option("escape", '"')
         .option("encoding", "UTF-8")

@@ -139,3 +139,12 @@ def test_inferred_schema_reads_a_stream_schema(spark):
     assert [f.name for f in schema.fields][:3] == ["year_of_event", "event_dates", "event_name"]
     assert schema["year_of_event"].dataType.simpleString() == "int"
     assert schema["athlete_year_of_birth"].dataType.simpleString() == "double"
+
+
+def test_backlog_is_taken_in_bounded_batches(spark, tmp_path):
+    raw, clean, cp = (str(tmp_path / p) for p in ("raw", "clean", "cp"))
+    for change in ({}, {"athlete_performance": "5:00:01 h"}, {}):
+        rows(spark, change).write.mode("append").parquet(raw)
+    stats = run_clean_stream(spark, raw, clean, cp, files_per_batch=1)
+    assert stats.input_rows == 3 and stats.batches >= 3
+    assert spark.read.parquet(clean).count() == 2
