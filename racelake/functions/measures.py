@@ -41,13 +41,19 @@ def performance_token(perf: str | Column = "athlete_performance") -> Column:
     return F.regexp_extract(_col(perf), r"^([0-9:.]+)", 1)
 
 
-def clock_seconds(token: str | Column) -> Column:
+def clock_parts(token: str | Column) -> Column:
+    """The ``:``-separated parts of a performance token."""
+    return F.split(_col(token), ":")
+
+
+def clock_seconds(token: str | Column, parts: str | Column | None = None) -> Column:
     """``H:MM:SS`` to whole seconds; hours may exceed 24.
 
     The first three ``:``-parts are summed as doubles and truncated; a
-    missing or non-numeric part gives NULL.
+    missing or non-numeric part gives NULL. Pass precomputed ``parts`` to
+    split the token once.
     """
-    parts = F.split(_col(token), ":")
+    parts = clock_parts(token) if parts is None else _col(parts)
     h = F.get(parts, 0).try_cast("double")
     m = F.get(parts, 1).try_cast("double")
     s = F.get(parts, 2).try_cast("double")
@@ -55,10 +61,13 @@ def clock_seconds(token: str | Column) -> Column:
 
 
 def performance_seconds(
-    token: str | Column, unit: str | Column, rules: CleaningRules = DEFAULT_RULES
+    token: str | Column,
+    unit: str | Column,
+    rules: CleaningRules = DEFAULT_RULES,
+    parts: str | Column | None = None,
 ) -> Column:
     """Finish time in seconds, for distance events only."""
-    return F.when(_col(unit).isin(*rules.distance_units), clock_seconds(token))
+    return F.when(_col(unit).isin(*rules.distance_units), clock_seconds(token, parts))
 
 
 def performance_km(

@@ -60,10 +60,13 @@ def parse_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
             "event_start_date": measures.start_date("event_dates", rules),
         }
     )
+    # The token's parts get their own column so the split runs once per row
+    # (a split repeated inside a conditional branch is not shared).
+    step1 = step1.withColumn("_perf_parts", measures.clock_parts("_perf_token"))
     step2 = step1.withColumns(
         {
             "performance_seconds": measures.performance_seconds(
-                "_perf_token", "event_unit", rules
+                "_perf_token", "event_unit", rules, parts="_perf_parts"
             ),
             "performance_km": measures.performance_km("_perf_token", "event_unit", rules),
             "event_type": measures.event_type("event_unit", rules),
