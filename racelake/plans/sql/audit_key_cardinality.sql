@@ -1,4 +1,4 @@
--- audit_key_cardinality: checked against the engine's query of the same name.
+-- What the audit_key_cardinality job returns, stated in portable SQL over the raw tables.
 SELECT
   (SELECT count(*) FROM (SELECT DISTINCT event_name FROM clean)) AS event_names,
   (SELECT count(*) FROM (SELECT DISTINCT event_id FROM clean)) AS event_ids,

@@ -1,4 +1,4 @@
--- audit_null_columns: checked against the engine's query of the same name.
+-- What the audit_null_columns job returns, stated in portable SQL over the raw tables.
 SELECT column_name, nulls FROM (
 SELECT 'year_of_event' AS column_name, count(*) FILTER (WHERE year_of_event IS NULL) AS nulls FROM clean
 UNION ALL

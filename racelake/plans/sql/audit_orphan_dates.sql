@@ -1,4 +1,4 @@
--- audit_orphan_dates: checked against the engine's query of the same name.
+-- What the audit_orphan_dates job returns, stated in portable SQL over the raw tables.
 SELECT null_date_id, outside_calendar, null_date_id + outside_calendar AS orphans FROM (
   SELECT count(*) FILTER (WHERE f.date_id IS NULL) AS null_date_id,
          count(*) FILTER (WHERE f.date_id IS NOT NULL AND d.date_id IS NULL) AS outside_calendar

@@ -1,4 +1,4 @@
--- audit_rule_violations: checked against the engine's query of the same name.
+-- What the audit_rule_violations job returns, stated in portable SQL over the raw tables.
 SELECT 'clean' AS "table", 'stage_race' AS rule, count(*) FILTER (WHERE regexp_matches(lower(event_name), 'etappe|etape|étape|\bstage\s+[0-9]')) AS violations FROM clean
 UNION ALL
 SELECT 'clean' AS "table", 'placeholder_country' AS rule, count(*) FILTER (WHERE athlete_country = 'XXX') AS violations FROM clean

@@ -1,4 +1,4 @@
--- event_length_loose_parse: checked against the engine's query of the same name.
+-- What the event_length_loose_parse job returns, stated in portable SQL over the raw tables.
 SELECT length_text, event_unit, event_value,
        CASE WHEN event_unit IN ('km', 'mi') THEN 'distance' ELSE 'duration' END AS event_type
 FROM (SELECT DISTINCT event_distancelength AS length_text,

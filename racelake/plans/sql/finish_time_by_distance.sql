@@ -1,4 +1,4 @@
--- finish_time_by_distance: checked against the engine's query of the same name.
+-- What the finish_time_by_distance job returns, stated in portable SQL over the raw tables.
 SELECT e.event_value AS distance, e.event_unit, count(*) AS finishers,
        round(avg(f.performance_seconds::DOUBLE) / 3600.0, 2) AS avg_hours,
        ((min(f.performance_seconds) + 18) // 36) / 100.0::DOUBLE AS fastest_hours

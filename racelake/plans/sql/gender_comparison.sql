@@ -1,4 +1,4 @@
--- gender_comparison: checked against the engine's query of the same name.
+-- What the gender_comparison job returns, stated in portable SQL over the raw tables.
 SELECT a.athlete_gender, count(*) AS finishers, round(avg(f.performance_seconds::DOUBLE) / 3600.0, 2) AS avg_hours,
        round(avg(f.athlete_avg_speed_kmh), 2) AS avg_speed_kmh
 FROM fct f JOIN dim_event e ON f.event_name = e.name_key

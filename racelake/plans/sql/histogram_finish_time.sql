@@ -1,4 +1,4 @@
--- histogram_finish_time: checked against the engine's query of the same name.
+-- What the histogram_finish_time job returns, stated in portable SQL over the raw tables.
 SELECT bin, lo + (bin - 1) * w AS bin_lo, lo + bin * w AS bin_hi, count(*) AS count
 FROM (
   SELECT CASE WHEN hi = lo THEN 1 ELSE least(greatest(

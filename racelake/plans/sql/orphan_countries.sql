@@ -1,2 +1,2 @@
--- orphan_countries: checked against the engine's query of the same name.
+-- What the orphan_countries job returns, stated in portable SQL over the raw tables.
 SELECT count(*) AS orphans FROM fct WHERE country_code IS NULL

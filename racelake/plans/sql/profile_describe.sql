@@ -1,4 +1,4 @@
--- profile_describe: checked against the engine's query of the same name.
+-- What the profile_describe job returns, stated in portable SQL over the raw tables.
 SELECT 'year_of_event' AS column_name, count(year_of_event) AS count, avg(year_of_event::DOUBLE) AS mean, stddev_samp(year_of_event::DOUBLE) AS stddev, min(year_of_event)::DOUBLE AS min, max(year_of_event)::DOUBLE AS max FROM raw
 UNION ALL
 SELECT 'event_number_of_finishers' AS column_name, count(event_number_of_finishers) AS count, avg(event_number_of_finishers::DOUBLE) AS mean, stddev_samp(event_number_of_finishers::DOUBLE) AS stddev, min(event_number_of_finishers)::DOUBLE AS min, max(event_number_of_finishers)::DOUBLE AS max FROM raw

@@ -1,2 +1,2 @@
--- profile_distinct_events: checked against the engine's query of the same name.
+-- What the profile_distinct_events job returns, stated in portable SQL over the raw tables.
 SELECT count(DISTINCT event_name) AS unique_events FROM raw

@@ -1,4 +1,4 @@
--- profile_null_counts: checked against the engine's query of the same name.
+-- What the profile_null_counts job returns, stated in portable SQL over the raw tables.
 SELECT 'year_of_event' AS column_name, count(*) FILTER (WHERE year_of_event IS NULL) AS nulls FROM raw
 UNION ALL
 SELECT 'event_dates' AS column_name, count(*) FILTER (WHERE event_dates IS NULL) AS nulls FROM raw

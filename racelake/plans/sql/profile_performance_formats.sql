@@ -1,4 +1,4 @@
--- profile_performance_formats: checked against the engine's query of the same name.
+-- What the profile_performance_formats job returns, stated in portable SQL over the raw tables.
 SELECT suffix, athlete_performance AS performance, count(*) AS rows FROM (
   SELECT 'km' AS suffix, athlete_performance FROM raw WHERE ends_with(event_distancelength, 'km')
   UNION ALL

@@ -1,2 +1,2 @@
--- profile_top_countries: checked against the engine's query of the same name.
+-- What the profile_top_countries job returns, stated in portable SQL over the raw tables.
 SELECT athlete_country AS country, count(*) AS count FROM raw GROUP BY athlete_country ORDER BY count DESC LIMIT 20
