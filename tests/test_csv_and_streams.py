@@ -131,6 +131,10 @@ def test_incremental_refresh_runs(spark, tmp_path):
     assert all(refresh.stored_table(spark, root, v) is not None for v in views)
     assert os.path.isdir(os.path.join(root, "gold", "dim_date"))
     assert BASE["event_name"] in {r.event_name for r in refresh.stored_table(spark, root, "dim_event").collect()}
+    from racelake.operators.reports import headline_kpis
+
+    kpi = headline_kpis(refresh.stored_star(spark, root)).collect()[0]
+    assert (kpi.total_results, kpi.unique_athletes, kpi.unique_events) == (2, 1, 1)
 
 
 def test_inferred_schema_reads_a_stream_schema(spark):
