@@ -152,3 +152,42 @@ def test_backlog_is_taken_in_bounded_batches(spark, tmp_path):
     stats = run_clean_stream(spark, raw, clean, cp, files_per_batch=1)
     assert stats.input_rows == 3 and stats.batches >= 3
     assert spark.read.parquet(clean).count() == 2
+
+
+def _python_records(lines_pdf):
+    """Independent reading of the landed lines with Python's csv module."""
+    import csv as pycsv
+
+    from racelake.sources.csv_text import column_name
+
+    out = []
+    for name, grp in lines_pdf.sort_values("line_no").groupby("file_name"):
+        texts = list(grp.line)
+        texts[0] = texts[0].removeprefix("﻿")
+        texts = [t[:-1] if t.endswith("\r") else t for t in texts]
+        header = next(pycsv.reader([texts[0]]))
+        if sorted(header) != sorted(RESULT_CSV_HEADERS):
+            continue
+        for t in texts[1:]:
+            if t == "":
+                continue
+            fields = next(pycsv.reader([t]))
+            if len(fields) != 13 or sorted(fields) == sorted(RESULT_CSV_HEADERS):
+                continue
+            rec = {column_name(h): (v if v != "" else None) for h, v in zip(header, fields)}
+            out.append(tuple(rec[column_name(h)] for h in RESULT_CSV_HEADERS) + (name,))
+    return out
+
+
+def test_scan_matches_python_csv_reader(spark, sf001):
+    from racelake.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "landing_lines")
+    want = sorted(_python_records(lines.toPandas()), key=repr)
+    got = sorted(map(tuple, csv_text.records(lines).collect()), key=repr)
+    assert got == want
+    man = {r.file_name: r.rows for r in csv_text.manifest(lines).collect()}
+    per_file = {}
+    for rec in want:
+        per_file[rec[-1]] = per_file.get(rec[-1], 0) + 1
+    assert {k: v for k, v in man.items() if v} == per_file
