@@ -347,3 +347,7 @@ def landing_header_check(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_results_summary(spark: SparkSession, folder: str) -> DataFrame:
     rejected = cleaning.rejected_results(spread(_raw(spark, folder)))
     return diagnostics.rejected_results_summary(rejected)
+
+
+def event_edition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.event_edition_summary(_clean(spark, folder))

@@ -16,7 +16,7 @@ TABLES = ("race_results", "late_results", "country_codes", "landing_lines")
 
 # Which copy of a repeated result survives cleaning is open; on data whose
 # repeats differ in non-key columns these jobs may differ in those columns.
-DEPENDS_ON_SURVIVOR = {"audit_null_columns", "view_distance_age_performance"}
+DEPENDS_ON_SURVIVOR = {"audit_null_columns", "view_distance_age_performance", "event_edition_summary"}
 
 
 def _close(a, b) -> bool:
