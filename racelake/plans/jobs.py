@@ -87,19 +87,19 @@ def build_fct_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_distance_top_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.view_distance_top_countries(_star(spark, folder))
+    return stage(reports.view_distance_top_countries(_star(spark, folder)), "view_distance_top_countries")
 
 
 def view_distance_age_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.view_distance_age_performance(_star(spark, folder))
+    return stage(reports.view_distance_age_performance(_star(spark, folder)), "view_distance_age_performance")
 
 
 def view_duration_country_avg(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.view_duration_country_avg(_star(spark, folder))
+    return stage(reports.view_duration_country_avg(_star(spark, folder)), "view_duration_country_avg")
 
 
 def view_duration_top_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.view_duration_top_distance(_star(spark, folder))
+    return stage(reports.view_duration_top_distance(_star(spark, folder)), "view_duration_top_distance")
 
 
 # ------------------------------------------------------------------ questions
