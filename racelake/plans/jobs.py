@@ -11,11 +11,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racelake.operators import audits, cleaning, diagnostics, distributions, parsing, profiling, reports
-from racelake.operators.star import Star, build_star
+from racelake.operators import (
+    audits,
+    cleaning,
+    diagnostics,
+    distributions,
+    parsing,
+    profiling,
+    reports,
+)
+from racelake.operators.star import (
+    Star,
+    build_star,
+    dim_athlete,
+    dim_country,
+    dim_event,
+    fct_results,
+)
 from racelake.plans.staging import stage
 from racelake.settings import CLEAN_COLUMNS, RAW_RESULT_COLUMNS
-from racelake.sources.tables import read_countries, read_results, spread
+from racelake.sources import csv_text
+from racelake.sources.tables import read_countries, read_results, read_table, spread
 
 # The large race series of the results source; the default event for the
 # single-event lookups.
@@ -58,27 +74,19 @@ def rejected_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_country(spark: SparkSession, folder: str) -> DataFrame:
-    from racelake.operators.star import dim_country
-
     return stage(dim_country(read_countries(spark, folder)), "dim_country")
 
 
 def build_dim_event(spark: SparkSession, folder: str) -> DataFrame:
-    from racelake.operators.star import dim_event
-
     return stage(dim_event(_clean(spark, folder)), "dim_event")
 
 
 def build_dim_athlete(spark: SparkSession, folder: str) -> DataFrame:
-    from racelake.operators.star import dim_athlete, dim_country
-
     athletes = dim_athlete(_clean(spark, folder), dim_country(read_countries(spark, folder)))
     return stage(athletes, "dim_athlete")
 
 
 def build_fct_results(spark: SparkSession, folder: str) -> DataFrame:
-    from racelake.operators.star import dim_country, fct_results
-
     fact = fct_results(_clean(spark, folder), dim_country(read_countries(spark, folder)))
     return stage(fact, "fct_results")
 
@@ -134,8 +142,6 @@ def top_24h_athletes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_lookup(spark: SparkSession, folder: str, name: str = DEFAULT_EVENT_NAME) -> DataFrame:
-    from racelake.operators.star import dim_event
-
     star_events = dim_event(_clean(spark, folder))
     return star_events.filter(star_events.event_name == name)
 
@@ -331,16 +337,10 @@ def landed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    from racelake.sources import csv_text
-    from racelake.sources.tables import read_table
-
     return csv_text.manifest(read_table(spark, folder, "landing_lines"))
 
 
 def landing_header_check(spark: SparkSession, folder: str) -> DataFrame:
-    from racelake.sources import csv_text
-    from racelake.sources.tables import read_table
-
     return csv_text.header_check(read_table(spark, folder, "landing_lines"))
 
 
