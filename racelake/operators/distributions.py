@@ -1,8 +1,8 @@
 """Distributions of cleaned measures: equal-width histograms, approximate
 quantiles and distinct counts, and a repeatable sample.
 
-The histogram bounds come from scalar subqueries (one global min/max job
-whose single value is inlined), so binning is a projection plus one small
+The histogram bounds come from one scalar subquery (a global min/max whose
+single value is inlined), so binning is a projection plus one small
 aggregate: no join, no driver round trip, no single-task step.
 """
 
@@ -20,24 +20,29 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
     row per non-empty bin: bin, bin_lo, bin_hi, count.
     """
     v = values.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    lo = v.select(F.min("v")).scalar()
-    hi = v.select(F.max("v")).scalar()
-    width = (hi - lo) / F.lit(float(bins))
-    v_ = F.col("v")
-    guess = F.floor((v_ - lo) / width).cast("int") + 1
+    bounds = v.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    # The bounds enter one projection once; everything after reads columns.
+    placed = v.select("v", bounds.alias("b")).select(
+        "v",
+        F.col("b.lo").alias("lo"),
+        ((F.col("b.hi") - F.col("b.lo")) / F.lit(float(bins))).alias("w"),
+        (F.col("b.hi") == F.col("b.lo")).alias("flat"),
+    )
+    val, low, w = F.col("v"), F.col("lo"), F.col("w")
+    guess = F.floor((val - low) / w).cast("int") + 1
     # Floating-point division can land one bin off at an edge; the bounds as
     # stated (lo + (b-1)w <= v < lo + bw) decide.
     exact = (
-        F.when(v_ < lo + (guess - 1) * width, guess - 1)
-        .when(v_ >= lo + guess * width, guess + 1)
+        F.when(val < low + (guess - 1) * w, guess - 1)
+        .when(val >= low + guess * w, guess + 1)
         .otherwise(guess)
     )
-    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(exact, F.lit(1)), F.lit(bins)))
-    counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    b = F.when(F.col("flat"), F.lit(1)).otherwise(F.least(F.greatest(exact, F.lit(1)), F.lit(bins)))
+    counts = placed.groupBy(b.alias("bin"), "lo", "w").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(
         "bin",
-        (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
-        (lo + F.col("bin") * width).alias("bin_hi"),
+        (low + (F.col("bin") - 1) * w).alias("bin_lo"),
+        (low + F.col("bin") * w).alias("bin_hi"),
         "count",
     ).orderBy("bin")
 
