@@ -1,0 +1 @@
+"""Column expressions: typed measures, content-hash keys, cleaning rules and names."""

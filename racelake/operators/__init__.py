@@ -1,0 +1 @@
+"""DataFrame operators: parsing, cleaning, star schema, reports, profiles, audits."""

@@ -55,18 +55,22 @@ def _star(spark: SparkSession, folder: str) -> Star:
 
 
 def parse_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row with typed length, performance, type, speed, age, start date and keys."""
     return parsing.parse_results(_raw(spark, folder).select(*RAW_RESULT_COLUMNS))
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The row-content keys (athlete, event, result, date) of every landed row."""
     return parsing.surrogate_keys(_raw(spark, folder))
 
 
 def clean_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the cleaned wide results table."""
     return stage(_clean(spark, folder), "clean_results")
 
 
 def rejected_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every dropped row with the first cleaning rule it fails."""
     return stage(cleaning.rejected_results(spread(_raw(spark, folder))), "rejected_results")
 
 
@@ -74,19 +78,23 @@ def rejected_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the country dimension (hashed key per lookup row)."""
     return stage(dim_country(read_countries(spark, folder)), "dim_country")
 
 
 def build_dim_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the event dimension (latest attributes per event)."""
     return stage(dim_event(_clean(spark, folder)), "dim_event")
 
 
 def build_dim_athlete(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the athlete dimension (latest attributes per athlete)."""
     athletes = dim_athlete(_clean(spark, folder), dim_country(read_countries(spark, folder)))
     return stage(athletes, "dim_athlete")
 
 
 def build_fct_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the results fact (five keys, four measures)."""
     fact = fct_results(_clean(spark, folder), dim_country(read_countries(spark, folder)))
     return stage(fact, "fct_results")
 
@@ -95,18 +103,22 @@ def build_fct_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_distance_top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return finishers and hours of distance races by country and length."""
     return stage(reports.view_distance_top_countries(_star(spark, folder)), "view_distance_top_countries")
 
 
 def view_distance_age_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return runners, hours and speed of distance races by age and length."""
     return stage(reports.view_distance_age_performance(_star(spark, folder)), "view_distance_age_performance")
 
 
 def view_duration_country_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return runners and distances of time-limited races by country and limit."""
     return stage(reports.view_duration_country_avg(_star(spark, folder)), "view_duration_country_avg")
 
 
 def view_duration_top_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the 200 longest distances of time-limited races."""
     return stage(reports.view_duration_top_distance(_star(spark, folder)), "view_duration_top_distance")
 
 
@@ -114,34 +126,42 @@ def view_duration_top_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Results, athletes, events and countries represented, as one row."""
     return reports.headline_kpis(_star(spark, folder))
 
 
 def finishers_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Results per calendar year."""
     return reports.finishers_per_year(_star(spark, folder))
 
 
 def finish_time_for_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Finishers, mean and fastest hours of 100 km races."""
     return reports.finish_time_for_distance(_star(spark, folder), 100, "km")
 
 
 def finish_time_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and fastest hours of 50 and 100 length races by unit."""
     return reports.finish_time_by_distance(_star(spark, folder), (50, 100))
 
 
 def gender_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Men and women over 50 km: finishers, mean hours and speed."""
     return reports.gender_comparison(_star(spark, folder), 50, "km", ("M", "W"))
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten country name and continent pairs with the most results."""
     return reports.top_countries(_star(spark, folder), 10)
 
 
 def top_24h_athletes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten longest distances of 24-hour races."""
     return reports.top_24h_athletes(_star(spark, folder), 24, 10)
 
 
 def event_lookup(spark: SparkSession, folder: str, name: str = DEFAULT_EVENT_NAME) -> DataFrame:
+    """The event dimension row of one exact event name."""
     star_events = dim_event(_clean(spark, folder))
     return star_events.filter(star_events.event_name == name)
 
@@ -149,14 +169,17 @@ def event_lookup(spark: SparkSession, folder: str, name: str = DEFAULT_EVENT_NAM
 def event_result_count(
     spark: SparkSession, folder: str, name: str = DEFAULT_EVENT_NAME
 ) -> DataFrame:
+    """Fact rows of one exact event name."""
     return reports.event_result_count(_star(spark, folder), name)
 
 
 def orphan_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose country key matches no lookup row."""
     return reports.orphan_countries(_star(spark, folder))
 
 
 def approx_finish_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile hours per race length."""
     return reports.approx_finish_time_quantiles(_star(spark, folder))
 
 
@@ -164,75 +187,92 @@ def approx_finish_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_row_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows before and after cleaning and the share dropped."""
     raw = _raw(spark, folder)
     return audits.audit_row_loss(raw, cleaning.clean_results(spread(raw)))
 
 
 def audit_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows per length unit."""
     return audits.audit_units(_clean(spark, folder))
 
 
 def audit_year_range(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last event year of the cleaned table."""
     return audits.audit_year_range(_clean(spark, folder))
 
 
 def audit_performance_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event type, rows carrying seconds or kilometres."""
     return audits.audit_performance_columns(_clean(spark, folder))
 
 
 def audit_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking each cleaning rule, in cleaned and in parsed rows."""
     parsed = parsing.parse_results(spread(_raw(spark, folder)))
     clean = cleaning.clean_parsed(parsed)
     return audits.audit_rule_violations({"clean": clean, "parsed": parsed})
 
 
 def audit_speed_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of cleaned speeds."""
     return audits.audit_speed_summary(_clean(spark, folder))
 
 
 def audit_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct names and keys against rows of the cleaned table."""
     return audits.audit_key_cardinality(_clean(spark, folder))
 
 
 def audit_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Athlete, event and date groups still holding several cleaned rows."""
     return audits.audit_duplicate_groups(_clean(spark, folder))
 
 
 def audit_null_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned columns holding NULLs, with their counts."""
     return audits.audit_null_columns(_clean(spark, folder))
 
 
 def histogram_finish_time(spark: SparkSession, folder: str) -> DataFrame:
+    """50 km finish hours in 40 equal-width bins."""
     return distributions.histogram_finish_time(_clean(spark, folder), 50, "km", 40)
 
 
 def histogram_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned speeds in 60 equal-width bins."""
     return distributions.histogram_speed(_clean(spark, folder), bins=60)
 
 
 def sample_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable 5% sample of cleaned results with a speed."""
     return distributions.sample_speeds(_clean(spark, folder), 0.05, 42)
 
 
 def approx_distinct_athletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Results and estimated distinct athletes per country and year."""
     return distributions.approx_distinct_athletes(_clean(spark, folder))
 
 
 def duplicate_result_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of one athlete, event and date holding several results."""
     return diagnostics.duplicate_result_groups(_clean(spark, folder))
 
 
 def athlete_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Source athlete ids split into several rebuilt ids."""
     parsed = parsing.parse_results(spread(_raw(spark, folder)))
     clean = cleaning.clean_parsed(parsed, keep=("source_athlete_id",))
     return diagnostics.athlete_id_collisions(clean)
 
 
 def event_length_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Races whose length changed between editions."""
     return diagnostics.event_length_changes(_clean(spark, folder))
 
 
 def country_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup codes listed more than once."""
     return diagnostics.country_code_conflicts(read_countries(spark, folder))
 
 
@@ -240,22 +280,27 @@ def country_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the five star tables."""
     return audits.audit_table_counts(_star(spark, folder))
 
 
 def audit_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows against distinct keys of the keyed dimensions."""
     return audits.audit_grain(_star(spark, folder))
 
 
 def audit_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose event, athlete or country key finds no dimension row."""
     return audits.audit_orphans(_star(spark, folder))
 
 
 def audit_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Grain and orphan checks of the star schema in one report."""
     return audits.audit_integrity_report(_star(spark, folder))
 
 
 def audit_orphan_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose date key finds no calendar day."""
     return audits.audit_orphan_dates(_star(spark, folder))
 
 
@@ -263,6 +308,7 @@ def audit_orphan_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts of the raw and cleaned tables."""
     raw = _raw(spark, folder)
     return profiling.profile_shape(
         {
@@ -273,63 +319,78 @@ def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of the raw numeric columns."""
     cols = ("year_of_event", "event_number_of_finishers", "athlete_year_of_birth", "source_athlete_id")
     return profiling.profile_describe(_raw(spark, folder), cols)
 
 
 def profile_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count of every raw column."""
     return profiling.profile_null_counts(_raw(spark, folder))
 
 
 def profile_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw event names."""
     return profiling.profile_distinct_events(_raw(spark, folder))
 
 
 def profile_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows per event year."""
     return profiling.profile_years(_raw(spark, folder))
 
 
 def profile_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows per age from 15 to 100."""
     return profiling.profile_ages(_raw(spark, folder), 15, 100)
 
 
 def profile_top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent raw country codes."""
     return profiling.profile_top_countries(_raw(spark, folder), 20)
 
 
 def profile_event_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw length texts."""
     return profiling.profile_event_lengths(_raw(spark, folder))
 
 
 def profile_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of raw length units."""
     return profiling.profile_units(_raw(spark, folder))
 
 
 def profile_performance_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw performances of km and h races."""
     return profiling.profile_performance_formats(_raw(spark, folder), ("km", "h"))
 
 
 def profile_invalid_performances(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw km-race performances that are not clock times."""
     return profiling.profile_invalid_performances(_raw(spark, folder))
 
 
 def profile_stage_races(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw event names the stage-race rule drops."""
     return profiling.profile_stage_races(_raw(spark, folder))
 
 
 def profile_placeholder_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows with the unknown-country placeholder."""
     return profiling.profile_placeholder_country(_raw(spark, folder))
 
 
 def profile_event_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw date texts with their rows."""
     return profiling.profile_event_dates(_raw(spark, folder))
 
 
 def event_length_loose_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Case- and space-tolerant parse of each distinct length text."""
     return profiling.event_length_loose_parse(_raw(spark, folder))
 
 
 def landed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: landing time, rows, races and year span."""
     return profiling.landed_file_summary(_raw(spark, folder))
 
 
@@ -337,17 +398,21 @@ def landed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed CSV file: size in bytes and data records."""
     return csv_text.manifest(read_table(spark, folder, "landing_lines"))
 
 
 def landing_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed CSV file: header and layout faults before ingest."""
     return csv_text.header_check(read_table(spark, folder, "landing_lines"))
 
 
 def rejected_results_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per landed file and reason."""
     rejected = cleaning.rejected_results(spread(_raw(spark, folder)))
     return diagnostics.rejected_results_summary(rejected)
 
 
 def event_edition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per race and edition year: results, best and mean performances."""
     return diagnostics.event_edition_summary(_clean(spark, folder))

@@ -1,0 +1 @@
+"""Structured Streaming ingest of landed files and the cleaning stream."""
