@@ -8,7 +8,10 @@ import io
 
 import pytest
 
+from racelake.operators import reports
+from racelake.operators.star import build_star
 from racelake.plans import jobs
+from racelake.sources.tables import read_countries
 
 
 def _plan(df) -> str:
@@ -40,6 +43,8 @@ def test_no_python_udf_in_plan(spark, sf001, name):
 
 
 def test_report_aggregates_fact_before_join(spark, sf001):
-    plan = _plan(jobs.view_distance_top_countries(spark, sf001))
+    # The view job returns its stored copy, so check the plan that builds it.
+    star = build_star(spark, jobs.clean_results(spark, sf001), read_countries(spark, sf001))
+    plan = _plan(reports.view_distance_top_countries(star))
     assert "partial_count" in plan or "partial_sum" in plan
     assert "BroadcastHashJoin" in plan
