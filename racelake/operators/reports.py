@@ -318,3 +318,31 @@ def approx_finish_time_quantiles(star: Star, accuracy: int = 10000) -> DataFrame
         F.col("_q")[1].alias("p50_hours"),
         F.col("_q")[2].alias("p90_hours"),
     )
+
+
+def athlete_results_history(clean: DataFrame) -> DataFrame:
+    """Per rebuilt athlete, event year and race length: results, distinct
+    events, best and mean finish hours (distance races), longest and mean
+    distance (time-limited races) and mean speed, for athlete pages.
+
+    Reads cleaned rows rather than the star so that each result keeps the
+    year and length of the edition it was run in; a race that later changed
+    length would otherwise file an old best time under the new distance.
+    The grouped aggregate combines each mapper's rows first, and the
+    distinct event count is spread by (athlete, event) before the final
+    exchange, so an athlete with a large share of all results never lands
+    whole in one task. Gender, country and birth year are constant per
+    rebuilt athlete and live in the athlete dimension; leaving them out
+    keeps every aggregate buffer fixed-width, so the plan hash-aggregates."""
+    s, km = F.col("performance_seconds"), F.col("performance_km")
+    return clean.groupBy(
+        "athlete_id", "year_of_event", "event_type", "event_value", "event_unit"
+    ).agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_distinct("event_id").alias("events"),
+        _hours(F.min(s)).alias("best_hours"),
+        _hours(F.avg(s)).alias("avg_hours"),
+        F.max(km).alias("best_km"),
+        F.avg(km).alias("avg_km"),
+        F.avg("athlete_avg_speed_kmh").alias("avg_speed_kmh"),
+    )

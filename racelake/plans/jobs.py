@@ -416,3 +416,8 @@ def rejected_results_summary(spark: SparkSession, folder: str) -> DataFrame:
 def event_edition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per race and edition year: results, best and mean performances."""
     return diagnostics.event_edition_summary(_clean(spark, folder))
+
+
+def athlete_results_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per athlete, year and race length: results and best performances."""
+    return reports.athlete_results_history(_clean(spark, folder))

@@ -142,3 +142,80 @@ def test_sample_is_a_fair_subset(clean):
     mean_all, sd = rows.select(F.avg("athlete_avg_speed_kmh"), F.stddev("athlete_avg_speed_kmh")).first()
     mean_s = sample.select(F.avg("athlete_avg_speed_kmh")).first()[0]
     assert abs(mean_s - mean_all) <= 4 * sd / math.sqrt(k)
+
+
+def _history_by_pandas(pdf: pd.DataFrame) -> dict:
+    keys = ["athlete_id", "year_of_event", "event_type", "event_value", "event_unit"]
+    out = {}
+    for key, g in pdf.groupby(keys, dropna=False):
+        s, km, v = g["performance_seconds"].dropna(), g["performance_km"].dropna(), g["athlete_avg_speed_kmh"].dropna()
+        out[tuple(None if pd.isna(k) else k for k in key)] = (
+            len(g),
+            g["event_id"].dropna().nunique(),
+            s.min() / 3600.0 if len(s) else None,
+            s.mean() / 3600.0 if len(s) else None,
+            km.max() if len(km) else None,
+            km.mean() if len(km) else None,
+            v.mean() if len(v) else None,
+        )
+    return out
+
+
+def _same_values(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x is None or y is None:
+            if not (x is None and y is None):
+                return False
+        elif isinstance(x, float) or isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def test_athlete_history_matches_brute_force(clean):
+    from racelake.operators import reports
+
+    expected = _history_by_pandas(clean.toPandas())
+    got = reports.athlete_results_history(clean).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        key = (r.athlete_id, r.year_of_event, r.event_type, r.event_value, r.event_unit)
+        assert _same_values(tuple(r)[5:], expected[key]), key
+
+
+def test_athlete_history_on_odd_rows(spark):
+    from racelake.operators import reports
+
+    # Made-up rows: one athlete running a race twice in a year, a race
+    # whose length changed, a time-limited race and a hot athlete.
+    cols = (
+        "athlete_id long, year_of_event int, event_type string, event_value double, "
+        "event_unit string, event_id long, "
+        "performance_seconds long, performance_km double, athlete_avg_speed_kmh double"
+    )
+    rows = [
+        (1, 2010, "distance", 50.0, "km", 10, 18000, None, 10.0),
+        (1, 2010, "distance", 50.0, "km", 10, 21600, None, 50 / 6),
+        (1, 2010, "distance", 50.0, "km", 11, 19800, None, 50 / 5.5),
+        (1, 2011, "distance", 55.0, "km", 10, 23400, None, 55 / 6.5),
+        (1, 2011, "duration", 24.0, "h", 12, None, 180.5, 180.5 / 24),
+        (2, 2011, "duration", 24.0, "h", 12, None, 150.0, 6.25),
+        (2, 2011, "duration", 24.0, "h", 12, None, 170.0, 170 / 24),
+    ] + [(3, 2012, "distance", 100.0, "km", 20 + i % 3, 36000 + i, None, 10.0) for i in range(300)]
+    df = spark.createDataFrame(rows, cols).repartition(5)
+    expected = _history_by_pandas(df.toPandas())
+    got = {
+        (r.athlete_id, r.year_of_event, r.event_type, r.event_value, r.event_unit): tuple(r)[5:]
+        for r in reports.athlete_results_history(df).collect()
+    }
+    assert got.keys() == expected.keys()
+    for key, values in got.items():
+        assert _same_values(values, expected[key]), key
+    assert got[(1, 2010, "distance", 50.0, "km")][:4] == (3, 2, 5.0, 5.5)
+    assert got[(2, 2011, "duration", 24.0, "h")][2] is None
+    assert got[(2, 2011, "duration", 24.0, "h")][4] == 170.0
+    assert got[(3, 2012, "distance", 100.0, "km")][:2] == (300, 3)
