@@ -89,9 +89,9 @@ def rejected_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     quarantined. The kept row is chosen by a grouped ``min`` over a row
     number (map-side partial aggregation, so even a group of copies holding
     a large share of all rows is reduced before the exchange), and the
-    copies are found by joining back on the identity, a join that adaptive
-    execution splits when one identity is heavily skewed. No group is ever
-    gathered into a single task.
+    copies are found by joining back on the repeated identities only, a join
+    that adaptive execution splits when one identity is heavily skewed. No
+    group is ever gathered into a single task.
     """
     parsed = parse_results(raw.withColumn("_raw_country", F.col("athlete_country")), rules)
     reason = F.lit(None).cast("string")
@@ -103,7 +103,14 @@ def rejected_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 
     failed = tagged.filter(F.col("reason").isNotNull())
     passed = tagged.filter(F.col("reason").isNull())
-    kept = passed.groupBy(*RESULT_IDENTITY).agg(F.min("_row").alias("_kept_row"))
+    # Only identities with two or more copies can yield duplicates, so the
+    # join's identity side holds repeated identities alone; adaptive
+    # execution broadcasts it when its measured size allows.
+    kept = (
+        passed.groupBy(*RESULT_IDENTITY)
+        .agg(F.min("_row").alias("_kept_row"), F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1)
+    )
     dupes = (
         passed.join(kept, [passed[k].eqNullSafe(kept[k]) for k in RESULT_IDENTITY])
         .filter(F.col("_row") != F.col("_kept_row"))
