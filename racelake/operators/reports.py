@@ -346,3 +346,36 @@ def athlete_results_history(clean: DataFrame) -> DataFrame:
         F.avg(km).alias("avg_km"),
         F.avg("athlete_avg_speed_kmh").alias("avg_speed_kmh"),
     )
+
+
+def event_course_records(clean: DataFrame) -> DataFrame:
+    """Per event and race length: the record performance (fastest finish of
+    a distance race, longest distance of a time-limited race), the number of
+    results run at that length, and every result that set the record, with
+    its athlete and year. Tied holders each get a row.
+
+    The records come from a grouped ``min``/``max`` with map-side partial
+    aggregation; the holders are found by joining the cleaned rows to the
+    records (one row per event and length), broadcast when its row count is
+    within bound and joined by key otherwise. No window sorts a race's
+    results in one task, so a race with a large share of all rows stays
+    spread."""
+    keys = ["event_id", "event_type", "event_value", "event_unit"]
+    s, km = F.col("performance_seconds"), F.col("performance_km")
+    records = clean.groupBy(*keys).agg(
+        F.min(s).alias("_best_s"),
+        F.max(km).alias("_best_km"),
+        F.count(F.lit(1)).alias("results"),
+    )
+    holders = clean.join(small_side(records), keys).filter(
+        (s == F.col("_best_s")) | (km == F.col("_best_km"))
+    )
+    return holders.select(
+        *keys,
+        "event_name",
+        "athlete_id",
+        "year_of_event",
+        _hours(F.col("_best_s")).alias("record_hours"),
+        F.col("_best_km").alias("record_km"),
+        "results",
+    )

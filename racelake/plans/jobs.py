@@ -421,3 +421,10 @@ def event_edition_summary(spark: SparkSession, folder: str) -> DataFrame:
 def athlete_results_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per athlete, year and race length: results and best performances."""
     return reports.athlete_results_history(_clean(spark, folder))
+
+
+def event_course_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per race and length: the record performance and who set it. The
+    cleaned rows are read twice (records, then holders), so they are stored
+    once first."""
+    return reports.event_course_records(stage(_clean(spark, folder), "clean_results"))

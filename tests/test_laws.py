@@ -219,3 +219,66 @@ def test_athlete_history_on_odd_rows(spark):
     assert got[(2, 2011, "duration", 24.0, "h")][2] is None
     assert got[(2, 2011, "duration", 24.0, "h")][4] == 170.0
     assert got[(3, 2012, "distance", 100.0, "km")][:2] == (300, 3)
+
+
+def _records_by_pandas(pdf: pd.DataFrame) -> set:
+    keys = ["event_id", "event_type", "event_value", "event_unit"]
+    out = set()
+    for key, g in pdf.groupby(keys):
+        best_s, best_km = g["performance_seconds"].min(), g["performance_km"].max()
+        hit = (g["performance_seconds"] == best_s) | (g["performance_km"] == best_km)
+        for r in g[hit].itertuples():
+            out.add(
+                (
+                    *key,
+                    r.event_name,
+                    r.athlete_id,
+                    r.year_of_event,
+                    None if pd.isna(best_s) else round(best_s / 3600.0, 9),
+                    None if pd.isna(best_km) else round(best_km, 9),
+                    len(g),
+                )
+            )
+    return out
+
+
+def _records_by_spark(df) -> set:
+    return {
+        tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+        for r in df.collect()
+    }
+
+
+def test_course_records_match_brute_force(clean):
+    from racelake.operators import reports
+
+    got = reports.event_course_records(clean)
+    assert got.count() == len(_records_by_spark(got))
+    assert _records_by_spark(got) == _records_by_pandas(clean.toPandas())
+
+
+def test_course_records_keep_ties_and_hot_races(spark):
+    from racelake.operators import reports
+
+    # Made-up rows: a tied distance record, a time-limited race, a race run
+    # at two lengths and one race holding most rows.
+    cols = (
+        "event_id long, event_type string, event_value double, event_unit string, "
+        "event_name string, athlete_id long, year_of_event int, "
+        "performance_seconds long, performance_km double"
+    )
+    rows = [
+        (1, "distance", 50.0, "km", "Hill Run", 10, 2010, 18000, None),
+        (1, "distance", 50.0, "km", "Hill Run", 11, 2011, 18000, None),
+        (1, "distance", 50.0, "km", "Hill Run", 12, 2011, 20000, None),
+        (1, "distance", 55.0, "km", "Hill Run", 12, 2012, 21000, None),
+        (2, "duration", 24.0, "h", "Day Loop", 13, 2015, None, 210.5),
+        (2, "duration", 24.0, "h", "Day Loop", 14, 2016, None, 180.0),
+    ] + [(3, "distance", 100.0, "km", "Big Race", 100 + i, 2020, 40000 + i, None) for i in range(500)]
+    df = spark.createDataFrame(rows, cols).repartition(6)
+    got = _records_by_spark(reports.event_course_records(df))
+    assert got == _records_by_pandas(df.toPandas())
+    assert {r[5] for r in got if r[0] == 1 and r[2] == 50.0} == {10, 11}
+    assert [r[5] for r in got if r[0] == 1 and r[2] == 55.0] == [12]
+    assert [(r[5], r[8], r[9]) for r in got if r[0] == 2] == [(13, 210.5, 2)]
+    assert [(r[5], r[9]) for r in got if r[0] == 3] == [(100, 500)]
