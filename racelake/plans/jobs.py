@@ -9,6 +9,8 @@ store that table, and build the star from the stored copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from racelake.operators import (
@@ -28,7 +30,7 @@ from racelake.operators.star import (
     dim_event,
     fct_results,
 )
-from racelake.plans.staging import stage
+from racelake.plans.staging import stage, staged_for_block
 from racelake.settings import CLEAN_COLUMNS, RAW_RESULT_COLUMNS
 from racelake.sources import csv_text
 from racelake.sources.tables import read_countries, read_results, read_table, spread
@@ -102,24 +104,31 @@ def build_fct_results(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------- views
 
 
+def _stored_view(spark: SparkSession, folder: str, view: Callable[[Star], DataFrame], name: str) -> DataFrame:
+    """Store a view and return the stored copy. The cleaned table it is
+    built from is stored only while the view is computed, then removed."""
+    with staged_for_block(_clean(spark, folder), "clean_results") as silver:
+        return stage(view(build_star(spark, silver, read_countries(spark, folder))), name)
+
+
 def view_distance_top_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return finishers and hours of distance races by country and length."""
-    return stage(reports.view_distance_top_countries(_star(spark, folder)), "view_distance_top_countries")
+    return _stored_view(spark, folder, reports.view_distance_top_countries, "view_distance_top_countries")
 
 
 def view_distance_age_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return runners, hours and speed of distance races by age and length."""
-    return stage(reports.view_distance_age_performance(_star(spark, folder)), "view_distance_age_performance")
+    return _stored_view(spark, folder, reports.view_distance_age_performance, "view_distance_age_performance")
 
 
 def view_duration_country_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return runners and distances of time-limited races by country and limit."""
-    return stage(reports.view_duration_country_avg(_star(spark, folder)), "view_duration_country_avg")
+    return _stored_view(spark, folder, reports.view_duration_country_avg, "view_duration_country_avg")
 
 
 def view_duration_top_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the 200 longest distances of time-limited races."""
-    return stage(reports.view_duration_top_distance(_star(spark, folder)), "view_duration_top_distance")
+    return _stored_view(spark, folder, reports.view_duration_top_distance, "view_duration_top_distance")
 
 
 # ------------------------------------------------------------------ questions

@@ -11,6 +11,8 @@ instead of re-running the whole cleaning lineage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,41 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     root = shared_checkpoint_dir(spark)
     if not root:
         return df
-    path = f"{root.rstrip('/')}/racelake-stage-{uuid.uuid4().hex}/{name}"
+    path = f"{_new_folder(root)}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def _new_folder(root: str) -> str:
+    return f"{root.rstrip('/')}/racelake-stage-{uuid.uuid4().hex}"
+
+
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this module created, through the cluster's file
+    system (works for HDFS, object stores and local paths alike)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def staged_for_block(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Store ``df`` like :func:`stage` for the duration of a ``with`` block
+    and delete the stored copy when the block ends.
+
+    For intermediates whose readers all finish inside the block (for
+    example a view that is itself stored before the block ends), so that
+    repeated runs do not pile up copies of large tables under the
+    checkpoint folder. Only the folder created here is removed.
+    """
+    spark = df.sparkSession
+    root = shared_checkpoint_dir(spark)
+    if not root:
+        yield df
+        return
+    folder = _new_folder(root)
+    df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    try:
+        yield spark.read.parquet(f"{folder}/{name}")
+    finally:
+        _remove_folder(spark, folder)
