@@ -34,6 +34,8 @@ def _plan(df) -> str:
         "approx_distinct_athletes",
         "landing_manifest",
         "landing_header_check",
+        "athlete_results_history",
+        "event_course_records",
     ],
 )
 def test_no_python_udf_in_plan(spark, sf001, name):
@@ -48,3 +50,16 @@ def test_report_aggregates_fact_before_join(spark, sf001):
     plan = _plan(reports.view_distance_top_countries(star))
     assert "partial_count" in plan or "partial_sum" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_course_records_broadcast_the_records(spark, sf001):
+    plan = _plan(jobs.event_course_records(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "Window" not in plan
+
+
+def test_athlete_history_aggregates_by_hash(spark, sf001):
+    from racelake.operators import reports
+
+    plan = _plan(reports.athlete_results_history(jobs.clean_results(spark, sf001)))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
