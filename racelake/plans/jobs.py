@@ -433,7 +433,8 @@ def athlete_results_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_course_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Per race and length: the record performance and who set it. The
-    cleaned rows are read twice (records, then holders), so they are stored
-    once first."""
-    return reports.event_course_records(stage(_clean(spark, folder), "clean_results"))
+    """Write and return, per race and length, the record performance and who
+    set it. The cleaned rows are read twice (records, then holders), so they
+    are stored while the records are computed, then removed."""
+    with staged_for_block(_clean(spark, folder), "clean_results") as silver:
+        return stage(reports.event_course_records(silver), "event_course_records")

@@ -53,7 +53,10 @@ def test_report_aggregates_fact_before_join(spark, sf001):
 
 
 def test_course_records_broadcast_the_records(spark, sf001):
-    plan = _plan(jobs.event_course_records(spark, sf001))
+    from racelake.operators import reports
+
+    # The job returns its stored copy, so check the plan that builds it.
+    plan = _plan(reports.event_course_records(jobs.clean_results(spark, sf001)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "Window" not in plan
 
