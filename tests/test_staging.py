@@ -33,3 +33,12 @@ def test_view_job_keeps_only_the_view(spark, sf001):
     assert len(added) == 1
     assert os.path.isdir(os.path.join(added.pop(), "view_distance_top_countries"))
     assert view.count() > 0
+
+
+def test_course_records_job_keeps_only_its_result(spark, sf001):
+    before = _stage_folders(spark)
+    records = jobs.event_course_records(spark, sf001)
+    added = _stage_folders(spark) - before
+    assert len(added) == 1
+    assert os.path.isdir(os.path.join(added.pop(), "event_course_records"))
+    assert records.count() > 0
