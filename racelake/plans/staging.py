@@ -11,6 +11,7 @@ instead of re-running the whole cleaning lineage.
 from __future__ import annotations
 
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -72,4 +73,9 @@ def staged_for_block(df: DataFrame, name: str) -> Iterator[DataFrame]:
     try:
         yield spark.read.parquet(f"{folder}/{name}")
     finally:
-        _remove_folder(spark, folder)
+        # The block's result is already stored; a failed cleanup leaves the
+        # copy behind but must neither fail the job nor hide its error.
+        try:
+            _remove_folder(spark, folder)
+        except Exception as err:
+            warnings.warn(f"could not remove stored intermediate {folder}: {err}", stacklevel=2)
