@@ -42,3 +42,19 @@ def test_course_records_job_keeps_only_its_result(spark, sf001):
     assert len(added) == 1
     assert os.path.isdir(os.path.join(added.pop(), "event_course_records"))
     assert records.count() > 0
+
+
+def test_failed_cleanup_warns_and_keeps_the_result(spark, monkeypatch):
+    import pytest
+
+    from racelake.plans import staging
+
+    def refuse(spark, folder):
+        raise OSError("permission denied")
+
+    monkeypatch.setattr(staging, "_remove_folder", refuse)
+    df = spark.range(10)
+    with pytest.warns(UserWarning, match="could not remove"):
+        with staged_for_block(df, "scratch") as stored:
+            kept = stage(stored, "kept")
+    assert kept.count() == 10
