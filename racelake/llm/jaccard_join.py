@@ -83,7 +83,7 @@ def _linked(tokens: list[np.ndarray], threshold: Fraction) -> np.ndarray:
 def link_similar_texts(
     docs: DataFrame, shingle: int = 5, threshold: Fraction = Fraction(4, 5), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Group documents by chains of similar texts.
+    """Number documents by chains of similar texts.
 
     A-Z become lower case, and words are what white space separates. Two
     documents are linked if the Jaccard similarity of their sets of word
@@ -97,7 +97,38 @@ def link_similar_texts(
     group has an id. Texts are told apart by 64-bit hashes. Other columns are
     ignored.
     """
-    texts = keyed_texts(docs, id_column, text_column)
+    grouped = _grouped_texts(keyed_texts(docs, id_column, text_column), shingle, threshold)
+    smallest = grouped.where("component is not null").groupBy("component").agg(F.min("row_id").alias("component_id"))
+    return grouped.join(smallest, "component", "left").select(
+        F.col("row_id").alias(id_column), "n_shingles", F.when(F.col("component").isNull(), F.col("row_id")).otherwise(F.col("component_id")).alias("component_id")
+    )
+
+
+def keep_one_of_each_group(
+    docs: DataFrame, shingle: int = 5, threshold: Fraction = Fraction(4, 5), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Drop all but one document of each chain of similar texts.
+
+    The one with the smallest id stays, with all its columns; ids come before
+    NULL. Of rows equal in id and text any one stays. Texts without words are
+    similar to nothing and all stay.
+    """
+    grouped = _grouped_texts(keyed_texts(docs, id_column, text_column), shingle, threshold)
+    kept = (
+        grouped.where("component is not null")
+        .groupBy("component")
+        .agg(F.min(F.struct(F.col("row_id").isNull().alias("unnamed"), "row_id", "text_key")).alias("kept"))
+        .select("kept.row_id", "kept.text_key")
+    )
+    has_words = F.coalesce(F.col(text_column).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))))
+    first = keyed.where(has_words).join(kept, F.col(id_column).eqNullSafe(kept["row_id"]) & (F.col("_text_key") == kept["text_key"]), "left_semi")
+    return first.dropDuplicates([id_column, "_text_key"]).drop("_text_key").unionByName(docs.where(~has_words))
+
+
+def _grouped_texts(texts: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
+    """Each row with its group of linked texts: row_id, text_key, n_shingles,
+    component (NULL for an empty set)."""
     id_type = texts.schema["row_id"].dataType.simpleString()
 
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,12 +166,8 @@ def link_similar_texts(
     labels = connected_components(_compare(sets, families, threshold))
 
     grouped = known.select("row_id", "text_key", "n_shingles").join(labels, F.col("text_key") == labels["node"], "left")
-    # Empty sets have no links: each such row is a group of its own.
-    grouped = grouped.select("row_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "text_key")).alias("component")).checkpoint()
-    smallest = grouped.where("component is not null").groupBy("component").agg(F.min("row_id").alias("component_id"))
-    return grouped.join(smallest, "component", "left").select(
-        F.col("row_id").alias(id_column), "n_shingles", F.when(F.col("component").isNull(), F.col("row_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "text_key"))
+    return grouped.select("row_id", "text_key", "n_shingles", component.alias("component")).checkpoint()
 
 
 def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:

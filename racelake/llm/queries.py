@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.llm.decontamination import find_benchmark_passages
+from racelake.llm.html_text import extract_main_text
 from racelake.llm.jaccard_join import link_similar_texts
 from racelake.llm.quality_classifier import score_quality, train_quality_model
 from racelake.llm.quality_rules import apply_quality_rules, gram_counts, likelihood_ratios
@@ -93,3 +94,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all sources, weighted 3, 1, 2 in turn, takes of each document."""
     mix = mix_sources(_table(spark, folder, "documents"), weights=(3.0, 1.0, 2.0), total_share=1.5, most=2.0)
     return words_taken(mix).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Web pages with their main text."""
+    return extract_main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -193,6 +193,15 @@ def compile_rules(rules: tuple[Rule, ...] = RULES) -> Automaton:
     return Automaton(classes.ravel().astype(np.int64), (moves * width).ravel(), accepts[chosen], width, (moves == 0).all(axis=0)[classes.ravel()])
 
 
+def _secrets(automaton: Automaton, rules: tuple[Rule, ...], texts: pd.Series) -> Iterator[tuple[bytes, list[tuple[int, int, int]]]]:
+    """Each text with its spans: start, number of the rule, end."""
+    raw = [bytes(t) for t in texts]
+    for part in slices(raw, _SCAN_BYTES):
+        for text, bits in zip(raw[part], automaton.scan(raw[part]).tolist(), strict=True):
+            decoded = text.decode("utf-8", "replace") if bits else ""
+            yield text, sorted((a, i, b) for i, rule in enumerate(rules) if bits >> i & 1 for a, b in rule.matches(decoded))
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text", spans_column: str = "secrets") -> DataFrame:
     """Add the secrets of each row's whole text.
 
@@ -205,14 +214,29 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column:
 
     @F.pandas_udf("array<struct<kind:string,start:long,end:long>>")
     def find(texts: pd.Series) -> pd.Series:
-        raw, found = [bytes(t) for t in texts], []
-        for part in slices(raw, _SCAN_BYTES):
-            for text, bits in zip(raw[part], shared.value.scan(raw[part]).tolist(), strict=True):
-                spans = []
-                if bits:
-                    decoded = text.decode("utf-8", "replace")
-                    spans = sorted((a, i, b) for i, rule in enumerate(rules) if bits >> i & 1 for a, b in rule.matches(decoded))
-                found.append([{"kind": rules[i].kind, "start": a, "end": b} for a, i, b in spans])
-        return pd.Series(found)
+        found = _secrets(shared.value, rules, texts)
+        return pd.Series([[{"kind": rules[i].kind, "start": a, "end": b} for a, i, b in spans] for _, spans in found], dtype=object)
 
     return docs.withColumn(spans_column, find(F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))))
+
+
+def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text", mark: str = "[secret]") -> DataFrame:
+    """Put a mark in place of each secret; overlapping ones get one mark.
+    All rows and columns stay, and a NULL text stays NULL."""
+    shared = docs.sparkSession.sparkContext.broadcast(compile_rules(rules))
+
+    @F.pandas_udf("string")
+    def redact(texts: pd.Series) -> pd.Series:
+        cleaned = []
+        for raw, spans in _secrets(shared.value, rules, texts):
+            text = raw.decode("utf-8", "replace")
+            parts, last = [], 0
+            for start, _, end in spans:
+                if start >= last:
+                    parts += [text[last:start], mark]
+                last = max(last, end)
+            cleaned.append("".join([*parts, text[last:]]))
+        return pd.Series(cleaned, dtype=object)
+
+    text = F.col(text_column)
+    return docs.withColumn(text_column, F.when(text.isNotNull(), redact(F.coalesce(text.cast("binary"), F.lit(b"")))))
