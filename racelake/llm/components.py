@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def own_exchange(key: str) -> Column:
+    """A whole-number key in another guise, for joins of rows with a table
+    that was grouped by it. Grouped by the plain key, that table would be
+    joined where it lies; so it gets an exchange too, and only joins with one
+    on both sides are split by adaptive execution when a key is hot."""
+    return F.bitwise_not(F.col(key))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the edges (long columns a and b) with the smallest
     node of its component: node, component.
@@ -19,14 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), F.least("a", "m").alias("m"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select(own_exchange("a").alias("u"), F.least("a", "m").alias("m"))
         larger = (
-            both.join(least, both["a"] == least["u"]).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+            both.join(least, own_exchange("a") == F.col("u")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
         )
-        lowest = larger.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), "m")
-        joined = larger.join(lowest, larger["a"] == lowest["u"])
+        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        joined = larger.join(lowest.select(own_exchange("a").alias("u"), "m"), own_exchange("a") == F.col("u"))
         following = (
-            joined.select("b", "m").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(lowest.select(F.col("u").alias("a"), F.col("m").alias("b")))
+            joined.select("b", "m").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(lowest.select("a", F.col("m").alias("b")))
         ).distinct().checkpoint()
         if not following.exceptAll(edges).take(1) and not edges.exceptAll(following).take(1):
             break

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelake.llm.components import connected_components
+from racelake.llm.components import connected_components, own_exchange
 from racelake.llm.repeats import keyed_texts
 from racelake.llm.sequences import RangeHashes, mix, slices, split_words
 
@@ -147,8 +147,8 @@ def _grouped_texts(texts: DataFrame, shingle: int, threshold: Fraction) -> DataF
 
     known = texts.mapInArrow(first_tokens, f"row_id {id_type}, text_key long, n_shingles long, needed long, tokens array<long>").checkpoint()
     tokens = known.select("text_key", "needed", F.explode("tokens").alias("token"))
-    met = tokens.groupBy("token").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select("token")
-    alike = tokens.join(met, "token", "left_semi").groupBy("text_key", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed")
+    met = tokens.groupBy("token").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select(own_exchange("token").alias("key"))
+    alike = tokens.join(met, own_exchange("token") == F.col("key"), "left_semi").groupBy("text_key", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed")
     one_each = known.groupBy("text_key").agg(F.min("row_id").alias("row_id")).join(alike, "text_key", "left_semi")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +204,8 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     nodes = sets.mapInArrow(rarest, "order int, text_key long, token long").select("order", "token", "text_key", F.xxhash64("order", "text_key").alias("node"))
     leaders = nodes.groupBy("order", "token").agg(F.min("node").alias("leader"), F.max("node").alias("other")).where("leader <> other")
-    edges = nodes.join(leaders, ["order", "token"]).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    leaders = leaders.select(F.col("order").alias("of"), own_exchange("token").alias("key"), "leader")
+    edges = nodes.join(leaders, (F.col("order") == F.col("of")) & (own_exchange("token") == F.col("key"))).select(F.col("node").alias("a"), F.col("leader").alias("b"))
     labels = connected_components(edges)
     each = sets.select("text_key", F.posexplode(F.array(*(F.xxhash64(F.lit(o), "text_key") for o in range(ORDERS)))).alias("order", "node"))
     return each.join(labels, "node").groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("order", "component"))).alias("family")).where(F.size("family") == ORDERS)

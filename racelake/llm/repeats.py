@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from racelake.llm.components import own_exchange
 from racelake.llm.sequences import RangeHashes, anchor_runs, mix, slices
 
 Symbols = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -112,14 +113,14 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, window: int, gram: int, m
     kinds = runs.groupBy("anchor", "extent").agg(
         F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("row_id", "text_key", "start", "count", "shift"))
     )
-    copied = kinds.where("copies > 1").select("anchor", "extent")
-    whole = runs.join(copied, ["anchor", "extent"], "left_semi").select(
+    copied = kinds.where("copies > 1").select(own_exchange("anchor").alias("key"), F.col("extent").alias("same"))
+    whole = runs.join(copied, (own_exchange("anchor") == F.col("key")) & (F.col("extent") == F.col("same")), "left_semi").select(
         "row_id", "text_key", F.struct("start", (F.col("start") + F.col("count") + (window - 1)).alias("end")).alias("span")
     )
 
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("extents")).where("extents > 1").select("anchor")
+    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("extents")).where("extents > 1").select(own_exchange("anchor").alias("key"))
     edges = (
-        kinds.join(several, "anchor", "left_semi")
+        kinds.join(several, own_exchange("anchor") == F.col("key"), "left_semi")
         .groupBy("row_id", "text_key")
         .agg(F.collect_list(F.struct("start", "count", "shift", "anchor", (F.col("copies") == 1).alias("single"))).alias("runs"))
     )
@@ -128,10 +129,15 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, window: int, gram: int, m
         .select(texts["row_id"], texts["text_key"], "text", "runs")
         .mapInArrow(open_runs, _WINDOW.format(id=id_type))
     )
-    shared = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("found")).where("found > 1").select("anchor", "window")
+    shared = (
+        windows.groupBy("anchor", "window")
+        .agg(F.count(F.lit(1)).alias("found"))
+        .where("found > 1")
+        .select(own_exchange("anchor").alias("key"), F.col("window").alias("same"))
+    )
     partly = (
         windows.where("single")
-        .join(shared, ["anchor", "window"], "left_semi")
+        .join(shared, (own_exchange("anchor") == F.col("key")) & (F.col("window") == F.col("same")), "left_semi")
         .groupBy("row_id", "text_key", "start")
         .agg(F.min("at").alias("from"), F.max("at").alias("to"))
         .select("row_id", "text_key", F.struct(F.col("from").alias("start"), (F.col("to") + window).alias("end")).alias("span"))
