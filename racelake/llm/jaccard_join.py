@@ -1,14 +1,14 @@
 """Joins documents whose sets of word n-grams are similar.
 
-Similar sets must share tokens among the first ones of each, in any order of
-all tokens; this is used under several orders, and only sets that pass all of
-them are compared:
+Similar sets must share tokens among the first ones of each, whatever the
+global order of tokens. Two orders are used, and only sets that pass under both
+are compared:
 
-1. By hash. Sets too few of whose first tokens occur in another text are out;
+1. By hash. Texts too few of whose first tokens occur anywhere else are out;
    these are nearly all texts without a near copy.
-2. Among those left, by rarity with two different tie orders. Texts linked
-   through shared first tokens form families under each order, and only texts
-   of one family under both are compared.
+2. By rarity, among those left. Texts joined by shared first tokens form
+   families, and only texts of one family are compared. Passages that very many
+   texts share come last in this order and join nothing.
 
 Within a family every pair is compared, in blocks of bounded size, and each
 block returns links that span its groups instead of all pairs.
@@ -24,17 +24,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.llm.bit_maps import bit_map, has
 from racelake.llm.components import connected_components, own_exchange
-from racelake.llm.repeats import keyed_texts
+from racelake.llm.repeats import keyed_texts, same_row
 from racelake.llm.sequences import RangeHashes, mix, slices, split_words
 
 #: Token frequencies are counted in so many cells; they only order the tokens.
-FREQUENCY_CELLS = 1 << 18
-ORDERS = 2
+FREQUENCY_CELLS = 1 << 20
 #: Texts of a family are compared in pairs of blocks of about this many.
 BLOCK_TEXTS = 256
 #: Further tokens, as a share of a set, by which its first ones are extended.
-_EXTRA = Fraction(1, 20)
+_EXTRA = Fraction(1, 25)
+#: Size of the map of texts that can have a near copy: 16 MB, whatever the corpus.
+FILTER_BITS = 27
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -131,47 +133,76 @@ def _grouped_texts(texts: DataFrame, shingle: int, threshold: Fraction) -> DataF
     component (NULL for an empty set)."""
     id_type = texts.schema["row_id"].dataType.simpleString()
 
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [len(s) for s in shingle_sets(batch.column("text").to_pylist(), shingle)]
+            yield pa.RecordBatch.from_arrays([batch.column("row_id"), batch.column("text_key"), pa.array(found, pa.int64())], names=["row_id", "text_key", "n_shingles"])
+
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column("text").to_pylist(), shingle)
-            first = [s[: len(s) - _up(threshold, len(s)) + _up(_EXTRA, len(s))].view(np.int64) for s in sets]
+            first = [s[: len(s) - _up(threshold, len(s)) + _up(_EXTRA, len(s))] for s in sets]
+            rows = np.repeat(np.arange(len(sets)), [len(f) for f in first])
+            needed = np.array([_up(_EXTRA * threshold, len(s)) for s in sets], np.int32)
             yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(c) for c in ("row_id", "text_key")),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([_up(_EXTRA * threshold, len(s)) for s in sets], pa.int64()),
-                    pa.array(first, pa.list_(pa.int64())),
-                ],
-                names=["row_id", "text_key", "n_shingles", "needed", "tokens"],
+                [batch.column("text_key").take(pa.array(rows)), pa.array(needed[rows]), pa.array(np.concatenate([np.zeros(0, np.uint64), *first]).view(np.int64))],
+                names=["text_key", "needed", "token"],
             )
 
-    known = texts.mapInArrow(first_tokens, f"row_id {id_type}, text_key long, n_shingles long, needed long, tokens array<long>").checkpoint()
-    tokens = known.select("text_key", "needed", F.explode("tokens").alias("token"))
-    met = tokens.groupBy("token").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select(own_exchange("token").alias("key"))
+    known = texts.mapInArrow(sizes, f"row_id {id_type}, text_key long, n_shingles long").checkpoint()
+    tokens = texts.select("text_key", "text").mapInArrow(first_tokens, "text_key long, needed int, token long")
+    met = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(own_exchange("token").alias("key"))
     alike = tokens.join(met, own_exchange("token") == F.col("key"), "left_semi").groupBy("text_key", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed")
-    one_each = known.groupBy("text_key").agg(F.min("row_id").alias("row_id")).join(alike, "text_key", "left_semi")
+    one_each = known.groupBy("text_key").agg(F.min("row_id").alias("row_id")).join(alike, "text_key", "left_semi").checkpoint()
+    # The bit map keeps most other texts out of the exchange of whole sets.
+    cells = F.shiftrightunsigned("text_key", 64 - FILTER_BITS)
+    wanted = texts.sparkSession.sparkContext.broadcast(bit_map(one_each.select(cells.alias("cell")), "cell", 1 << FILTER_BITS))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keys = batch.column("text_key").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+            batch = batch.filter(pa.array(has(wanted.value, keys.astype(np.int64))))
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist(), shingle)]
-            yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(sets, pa.list_(pa.int64()))], names=["text_key", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("row_id"), batch.column("text_key"), pa.array(sets, pa.list_(pa.int64()))], names=["row_id", "text_key", "tokens"])
 
-    sets = (
-        texts.join(one_each, (texts["text_key"] == one_each["text_key"]) & texts["row_id"].eqNullSafe(one_each["row_id"]), "left_semi")
-        .select("text_key", "text")
-        .mapInArrow(whole_sets, "text_key long, tokens array<long>")
-        .checkpoint()
-    )
+    candidates = texts.mapInArrow(whole_sets, f"row_id {id_type}, text_key long, tokens array<long>")
+    sets = candidates.join(one_each, same_row(candidates, one_each), "left_semi").select("text_key", "tokens").checkpoint()
+    sets = _without_unique_ones(sets, threshold)
     families = _families(sets, threshold)
     labels = connected_components(_compare(sets, families, threshold))
 
-    grouped = known.select("row_id", "text_key", "n_shingles").join(labels, F.col("text_key") == labels["node"], "left")
+    grouped = known.join(labels, F.col("text_key") == labels["node"], "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "text_key"))
     return grouped.select("row_id", "text_key", "n_shingles", component.alias("component")).checkpoint()
 
 
+def _without_unique_ones(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Drop sets with more tokens that occur in no other one than a similar
+    pair can have. Half of all tokens, those of small hash, are looked at."""
+
+    def cells(tokens: pa.Array) -> np.ndarray:
+        values = tokens.to_numpy()
+        return values[values >= 0] >> (63 - FILTER_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, hits = np.unique(cells(batch.column("tokens").flatten()), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(hits)], names=["cell", "hits"])
+
+    met = sets.mapInArrow(count, "cell long, hits long").groupBy("cell").agg(F.sum("hits").alias("hits")).where("hits > 1")
+    shared = sets.sparkSession.sparkContext.broadcast(bit_map(met, "cell", 1 << FILTER_BITS))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alone = [int((~has(shared.value, cells(t.values))).sum()) for t in batch.column("tokens")]
+            most = [len(t) - _up(threshold, len(t)) for t in batch.column("tokens")]
+            yield batch.filter(pa.array([a <= b for a, b in zip(alone, most, strict=True)], pa.bool_()))
+
+    return sets.mapInArrow(keep, sets.schema).checkpoint()
+
+
 def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each text, its family under every order: text_key, families array<long>."""
+    """For each text that shares a rare token, its family: text_key, family."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,28 +218,19 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
         for batch in batches:
             keys, bounds = batch.column("text_key").to_numpy(), batch.column("tokens").offsets.to_numpy()
             tokens = batch.column("tokens").values.to_numpy().view(np.uint64)
-            for order in range(ORDERS):
-                rank = (shared.value[tokens % np.uint64(FREQUENCY_CELLS)] << np.uint64(56)) | (mix(tokens + np.uint64(order)) >> np.uint64(8))
-                first = []
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                    size = int(b - a) - _up(threshold, int(b - a)) + 1
-                    first.append(tokens[a:b][np.argpartition(rank[a:b], size - 1)[:size]] if b > a else tokens[:0])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(sum(map(len, first)), order, np.int32)),
-                        pa.array(np.repeat(keys, [len(f) for f in first])),
-                        pa.array(np.concatenate([tokens[:0], *first]).view(np.int64)),
-                    ],
-                    names=["order", "text_key", "token"],
-                )
-
-    nodes = sets.mapInArrow(rarest, "order int, text_key long, token long").select("order", "token", "text_key", F.xxhash64("order", "text_key").alias("node"))
-    leaders = nodes.groupBy("order", "token").agg(F.min("node").alias("leader"), F.max("node").alias("other")).where("leader <> other")
-    leaders = leaders.select(F.col("order").alias("of"), own_exchange("token").alias("key"), "leader")
-    edges = nodes.join(leaders, (F.col("order") == F.col("of")) & (own_exchange("token") == F.col("key"))).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    labels = connected_components(edges)
-    each = sets.select("text_key", F.posexplode(F.array(*(F.xxhash64(F.lit(o), "text_key") for o in range(ORDERS)))).alias("order", "node"))
-    return each.join(labels, "node").groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("order", "component"))).alias("family")).where(F.size("family") == ORDERS)
+            rank = (shared.value[tokens % np.uint64(FREQUENCY_CELLS)] << np.uint64(56)) | (mix(tokens) >> np.uint64(8))
+            first = [tokens[:0]]
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                size = int(b - a) - _up(threshold, int(b - a)) + 1
+                first.append(tokens[a:b][np.argpartition(rank[a:b], size - 1)[:size]])
+            owner = np.repeat(keys, [len(f) for f in first[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(first).view(np.int64))], names=["text_key", "token"])
+
+    tokens = sets.mapInArrow(rarest, "text_key long, token long")
+    leaders = tokens.groupBy("token").agg(F.min("text_key").alias("leader"), F.max("text_key").alias("other")).where("leader <> other")
+    leaders = leaders.select(own_exchange("token").alias("key"), "leader")
+    edges = tokens.join(leaders, own_exchange("token") == F.col("key")).select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
+    return connected_components(edges).select(F.col("node").alias("text_key"), F.col("component").alias("family"))
 
 
 def _compare(sets: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:

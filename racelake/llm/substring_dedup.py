@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.llm.bit_maps import bit_map, has
 from racelake.llm.repeats import Filter, covered, keyed_texts, repeated_spans, same_row
 from racelake.llm.sequences import RangeHashes, anchor_runs, mix, slices, word_symbols
 
@@ -25,7 +26,6 @@ from racelake.llm.sequences import RangeHashes, anchor_runs, mix, slices, word_s
 SKETCH_BITS = 27
 SKETCH_ROWS = 2
 GRAM_WORDS = 8
-_BLOCK_BITS = 18
 
 
 def _cells(anchors: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -47,36 +47,14 @@ def repeated_anchor_sketch(texts: DataFrame, window: int, bits: int = SKETCH_BIT
                 cells, counts = np.unique(_cells(anchors, row, bits) + (row << bits), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], names=["cell", "hits"])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = []
-            for offsets in batch.column("offsets"):
-                block = np.zeros(1 << _BLOCK_BITS, bool)
-                block[offsets.values.to_numpy()] = True
-                packed.append(np.packbits(block, bitorder="little").tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(packed, pa.binary())], names=["block", "bits"])
-
-    blocks = (
-        texts.select("text")
-        .mapInArrow(count, "cell long, hits long")
-        .groupBy("cell")
-        .agg(F.sum("hits").alias("hits"))
-        .where("hits > 1")
-        .groupBy(F.shiftright("cell", _BLOCK_BITS).alias("block"))
-        .agg(F.collect_list(F.col("cell").bitwiseAND((1 << _BLOCK_BITS) - 1).cast("int")).alias("offsets"))
-        .mapInArrow(pack, "block long, bits binary")
-    )
-    sketch = np.zeros((SKETCH_ROWS << bits) // 8, np.uint8)
-    size = (1 << _BLOCK_BITS) // 8
-    for block, packed in blocks.toLocalIterator():
-        sketch[block * size : (block + 1) * size] = np.frombuffer(packed, np.uint8)
+    cells = texts.select("text").mapInArrow(count, "cell long, hits long").groupBy("cell").agg(F.sum("hits").alias("hits")).where("hits > 1")
+    sketch = bit_map(cells, "cell", SKETCH_ROWS << bits)
     shared = texts.sparkSession.sparkContext.broadcast(sketch)
 
     def may_repeat(anchors: np.ndarray) -> np.ndarray:
         keep = np.ones(len(anchors), bool)
         for row in range(SKETCH_ROWS):
-            cells = _cells(anchors, row, bits) + (row << bits)
-            keep &= (shared.value[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
+            keep &= has(shared.value, _cells(anchors, row, bits) + (row << bits))
         return keep
 
     return may_repeat
