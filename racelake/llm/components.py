@@ -24,8 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     aggregated minimum and joined back, never gathered. Each round is
     checkpointed, so a lost executor costs one round at most.
     """
+
+    def content(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    while True:
+    now, before = content(edges), None
+    while now != before:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(own_exchange("a").alias("u"), F.least("a", "m").alias("m"))
         larger = (
@@ -36,9 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         following = (
             joined.select("b", "m").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(lowest.select("a", F.col("m").alias("b")))
         ).distinct().checkpoint()
-        if not following.exceptAll(edges).take(1) and not edges.exceptAll(following).take(1):
-            break
-        edges = following
+        edges, now, before = following, content(following), now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

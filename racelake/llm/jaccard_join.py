@@ -30,7 +30,7 @@ from racelake.llm.repeats import keyed_texts, same_row
 from racelake.llm.sequences import RangeHashes, mix, slices, split_words
 
 #: Token frequencies are counted in so many cells; they only order the tokens.
-FREQUENCY_CELLS = 1 << 20
+FREQUENCY_CELLS = 1 << 18
 #: Texts of a family are compared in pairs of blocks of about this many.
 BLOCK_TEXTS = 256
 #: Further tokens, as a share of a set, by which its first ones are extended.
@@ -210,7 +210,7 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64)), pa.array(found)], names=["cell", "n"])
 
     counted = sets.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    level = np.zeros(FREQUENCY_CELLS, np.uint64)
+    level = np.zeros(FREQUENCY_CELLS, np.uint8)
     level[counted["cell"]] = 2 * np.log2(counted["n"].to_numpy(float))
     shared = sets.sparkSession.sparkContext.broadcast(level)
 
@@ -218,7 +218,7 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
         for batch in batches:
             keys, bounds = batch.column("text_key").to_numpy(), batch.column("tokens").offsets.to_numpy()
             tokens = batch.column("tokens").values.to_numpy().view(np.uint64)
-            rank = (shared.value[tokens % np.uint64(FREQUENCY_CELLS)] << np.uint64(56)) | (mix(tokens) >> np.uint64(8))
+            rank = (shared.value[tokens % np.uint64(FREQUENCY_CELLS)].astype(np.uint64) << np.uint64(56)) | (mix(tokens) >> np.uint64(8))
             first = [tokens[:0]]
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 size = int(b - a) - _up(threshold, int(b - a)) + 1

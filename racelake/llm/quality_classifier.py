@@ -137,9 +137,10 @@ def train_quality_model(
     )
     if not rows.num_rows:
         return QualityModel(np.zeros(1 << BUCKET_BITS), 0.0)
-    rows = rows.take(pa.compute.sort_indices(rows, [("id", "ascending"), ("label", "ascending")]))
+    # The features are views into what was collected; only their order is made the same for every run.
+    order = pa.compute.sort_indices(rows.select(["id", "label"]), [("id", "ascending"), ("label", "ascending")]).to_numpy()
     pairs = [(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(rows.column("buckets"), rows.column("shares"), strict=True)]
-    return _fit(pairs, rows.column("label").to_numpy(), dimensions, epochs, rate, seed)
+    return _fit([pairs[i] for i in order], rows.column("label").to_numpy()[order], dimensions, epochs, rate, seed)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
