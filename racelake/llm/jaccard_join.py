@@ -16,6 +16,7 @@ block returns links that span its groups instead of all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -30,7 +31,7 @@ from racelake.llm.repeats import keyed_texts, same_row
 from racelake.llm.sequences import RangeHashes, mix, slices, split_words
 
 #: Token frequencies are counted in so many cells; they only order the tokens.
-FREQUENCY_CELLS = 1 << 18
+FREQUENCY_CELLS = 1 << 19
 #: Texts of a family are compared in pairs of blocks of about this many.
 BLOCK_TEXTS = 256
 #: Further tokens, as a share of a set, by which its first ones are extended.
@@ -235,16 +236,23 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _compare(sets: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
     """Links that join all similar texts of each family: a, b."""
-    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
+    # Similar sets are of similar size: in the same class of sizes or the next.
+    step = 1.001 * math.log(1 / threshold)
+    classes = F.floor(F.log(F.size("tokens")) / step)
+    parts = (
+        families.join(sets.select(F.col("text_key"), F.explode(F.array(classes, classes + 1)).alias("class")), "text_key")
+        .select("text_key", F.xxhash64("family", "class").alias("part"))
+        .checkpoint()
+    )
+    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(own_exchange("part").alias("key"), "n")
     own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
     other = F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (F.col("blocks") == 1) | (x != F.col("own"))))
     members = (
-        families.join(sizes, "family")
-        .select("text_key", "family", blocks.alias("blocks"))
+        parts.join(sizes, own_exchange("part") == F.col("key"))
+        .select("text_key", "part", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
         .withColumn("own", own)
         .withColumn("other", other)
-        .select("text_key", F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
+        .select("text_key", F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
     )
 
     def compare(table: pa.Table) -> pa.Table:
