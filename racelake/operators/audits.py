@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from racelake.functions import rules as R
 from racelake.operators.profiling import null_counts
 from racelake.operators.star import Star
-from racelake.sources.sizing import small_side
 from racelake.settings import DEFAULT_RULES, CleaningRules
 
 
@@ -194,7 +193,7 @@ def _orphans(fact: DataFrame, dim: DataFrame, key: str, small: bool = False) ->
     per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     ids = dim.select(key).dropDuplicates()
     if small:
-        ids = small_side(ids)
+        ids = ids
     return per_key.join(ids, key, "left_anti").agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans")
     )

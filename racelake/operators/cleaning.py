@@ -97,8 +97,12 @@ def rejected_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     reason = F.lit(None).cast("string")
     for name, rule in reversed(R.ordered_rules(rules)):
         reason = F.when(~R.passes(rule), F.lit(name)).otherwise(reason)
-    tagged = evaluated_once(parsed).withColumns(
-        {"reason": reason, "_row": F.monotonically_increasing_id()}
+    # Stored once with its row numbers: a second evaluation could meet the
+    # rows in another order and number them differently.
+    tagged = (
+        evaluated_once(parsed)
+        .withColumns({"reason": reason, "_row": F.monotonically_increasing_id()})
+        .checkpoint()
     )
 
     failed = tagged.filter(F.col("reason").isNotNull())

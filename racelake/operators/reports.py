@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racelake.operators.star import Star
-from racelake.sources.sizing import small_side
 
 
 def _hours(c: Column) -> Column:
@@ -55,7 +54,7 @@ def _fact_partials(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _countries(star: Star) -> DataFrame:
-    return small_side(star.dim_country)
+    return star.dim_country
 
 
 def view_distance_top_countries(star: Star) -> DataFrame:
@@ -290,7 +289,7 @@ def event_result_count(star: Star, name: str) -> DataFrame:
 def orphan_countries(star: Star) -> DataFrame:
     """Fact rows whose country id matches no lookup row, NULL ids included."""
     per_country = star.fct_results.groupBy("country_id").agg(F.count(F.lit(1)).alias("_n"))
-    ids = small_side(star.dim_country.select("country_id").dropDuplicates())
+    ids = star.dim_country.select("country_id").dropDuplicates()
     return per_country.join(ids, "country_id", "left_anti").agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans")
     )
@@ -367,7 +366,7 @@ def event_course_records(clean: DataFrame) -> DataFrame:
         F.max(km).alias("_best_km"),
         F.count(F.lit(1)).alias("results"),
     )
-    holders = clean.join(small_side(records), keys).filter(
+    holders = clean.join(records, keys).filter(
         (s == F.col("_best_s")) | (km == F.col("_best_km"))
     )
     return holders.select(

@@ -4,7 +4,7 @@ Join strategy
 -------------
 * ``dim_country`` is the hand-made country lookup and ``dim_date`` a
   generated calendar; both have a size fixed by their definition, and
-  ``small_side`` checks the lookup's row count before broadcasting it.
+  the planner broadcasts the lookup where its size allows.
 * ``dim_event`` and ``dim_athlete`` grow with the data. They are built by a
   hash-partitioned reduction with map-side partial aggregation, so a race
   series holding a large share of all rows is combined on each mapper before
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from racelake.functions import keys
 from racelake.functions.measures import date_key
 from racelake.settings import CALENDAR_END, CALENDAR_START, FACT_COLUMNS
-from racelake.sources.sizing import small_side
 
 
 def dim_country(countries: DataFrame, unique_codes: bool = False) -> DataFrame:
@@ -100,7 +99,7 @@ def dim_athlete(silver: DataFrame, dim_country_df: DataFrame) -> DataFrame:
     code is not in the lookup)."""
     attrs = ["athlete_gender", "athlete_age_category", "athlete_year_of_birth", "athlete_country"]
     latest = _latest("athlete_id", attrs, silver.select("athlete_id", "event_start_date", *attrs))
-    codes = small_side(country_code_ids(dim_country_df))
+    codes = country_code_ids(dim_country_df)
     return latest.join(codes, latest.athlete_country == codes.country_code, "left").select(
         "athlete_id", *attrs, "country_id"
     )
@@ -110,7 +109,7 @@ def fct_results(silver: DataFrame, dim_country_df: DataFrame) -> DataFrame:
     """Five keys and four measures per cleaned result. Every lookup row whose
     code equals the athlete country matches (a code listed k times gives k
     rows); a result with no such code stays once with a NULL country id."""
-    lookup = small_side(dim_country_df.select("country_code", "country_id"))
+    lookup = dim_country_df.select("country_code", "country_id")
     joined = silver.join(lookup, silver.athlete_country == lookup.country_code, "left")
     return joined.select(*FACT_COLUMNS)
 

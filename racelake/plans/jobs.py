@@ -33,7 +33,7 @@ from racelake.operators.star import (
 from racelake.plans.staging import stage, staged_for_block
 from racelake.settings import CLEAN_COLUMNS, RAW_RESULT_COLUMNS
 from racelake.sources import csv_text
-from racelake.sources.tables import read_countries, read_results, read_table, spread
+from racelake.sources.tables import read_countries, read_results, read_table
 
 # The large race series of the results source; the default event for the
 # single-event lookups.
@@ -45,7 +45,7 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_results(spread(_raw(spark, folder)))
+    return cleaning.clean_results(_raw(spark, folder))
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -73,7 +73,7 @@ def clean_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_results(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return every dropped row with the first cleaning rule it fails."""
-    return stage(cleaning.rejected_results(spread(_raw(spark, folder))), "rejected_results")
+    return stage(cleaning.rejected_results(_raw(spark, folder)), "rejected_results")
 
 
 # ---------------------------------------------------------------- star tables
@@ -171,8 +171,8 @@ def top_24h_athletes(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_lookup(spark: SparkSession, folder: str, name: str = DEFAULT_EVENT_NAME) -> DataFrame:
     """The event dimension row of one exact event name."""
-    star_events = dim_event(_clean(spark, folder))
-    return star_events.filter(star_events.event_name == name)
+    clean = _clean(spark, folder)
+    return dim_event(clean.filter(clean.event_name == name))
 
 
 def event_result_count(
@@ -198,7 +198,7 @@ def approx_finish_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def audit_row_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Rows before and after cleaning and the share dropped."""
     raw = _raw(spark, folder)
-    return audits.audit_row_loss(raw, cleaning.clean_results(spread(raw)))
+    return audits.audit_row_loss(raw, cleaning.clean_results(raw))
 
 
 def audit_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +218,7 @@ def audit_performance_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking each cleaning rule, in cleaned and in parsed rows."""
-    parsed = parsing.parse_results(spread(_raw(spark, folder)))
+    parsed = parsing.parse_results(_raw(spark, folder))
     clean = cleaning.clean_parsed(parsed)
     return audits.audit_rule_violations({"clean": clean, "parsed": parsed})
 
@@ -270,7 +270,7 @@ def duplicate_result_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def athlete_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Source athlete ids split into several rebuilt ids."""
-    parsed = parsing.parse_results(spread(_raw(spark, folder)))
+    parsed = parsing.parse_results(_raw(spark, folder))
     clean = cleaning.clean_parsed(parsed, keep=("source_athlete_id",))
     return diagnostics.athlete_id_collisions(clean)
 
@@ -322,7 +322,7 @@ def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_shape(
         {
             "raw": (raw, len(RAW_RESULT_COLUMNS)),
-            "clean": (cleaning.clean_results(spread(raw)), len(CLEAN_COLUMNS)),
+            "clean": (cleaning.clean_results(raw), len(CLEAN_COLUMNS)),
         }
     )
 
@@ -418,7 +418,7 @@ def landing_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_results_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows per landed file and reason."""
-    rejected = cleaning.rejected_results(spread(_raw(spark, folder)))
+    rejected = cleaning.rejected_results(_raw(spark, folder))
     return diagnostics.rejected_results_summary(rejected)
 
 

@@ -29,18 +29,21 @@ def shared_checkpoint_dir(spark: SparkSession) -> str | None:
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the checkpoint folder and return the stored copy.
 
-    Without a configured checkpoint folder the DataFrame is returned as is
-    (correct, but consumers recompute it).
+    Raises ValueError if the session has no checkpoint folder.
     """
     spark = df.sparkSession
-    root = shared_checkpoint_dir(spark)
-    if not root:
-        return df
-    path = f"{_new_folder(root)}/{name}"
+    path = f"{_new_folder(_root(spark))}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def _root(spark: SparkSession) -> str:
+    root = shared_checkpoint_dir(spark)
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a shared folder: tables are stored there")
+    return root
+
+
 def _new_folder(root: str) -> str:
     return f"{root.rstrip('/')}/racelake-stage-{uuid.uuid4().hex}"
 
@@ -64,11 +67,7 @@ def staged_for_block(df: DataFrame, name: str) -> Iterator[DataFrame]:
     checkpoint folder. Only the folder created here is removed.
     """
     spark = df.sparkSession
-    root = shared_checkpoint_dir(spark)
-    if not root:
-        yield df
-        return
-    folder = _new_folder(root)
+    folder = _new_folder(_root(spark))
     df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     try:
         yield spark.read.parquet(f"{folder}/{name}")

@@ -20,20 +20,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it reads fewer files than
-    there are cores (a few single-row-group files give a task per file).
-
-    The file count comes from the folder listing, before any data is read.
-    Large inputs arrive in many files and are returned unchanged, so no
-    exchange is added where the scan itself is parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_results(
     spark: SparkSession, folder: str, names: tuple[str, ...] = RESULT_TABLES
 ) -> DataFrame:

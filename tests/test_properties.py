@@ -29,13 +29,13 @@ def _csv_line(values: list[str]) -> str:
 
 
 @settings(max_examples=30, deadline=None)
-@given(st.lists(st.lists(FIELD, min_size=1, max_size=6), min_size=1, max_size=6))
+@given(st.integers(1, 6).flatmap(lambda n: st.lists(st.lists(FIELD, min_size=n, max_size=n), min_size=1, max_size=6)))
 def test_csv_fields_round_trip(spark, rows):
     lines = [(i, _csv_line(r)) for i, r in enumerate(rows)]
     df = spark.createDataFrame(lines, "i long, line string")
     got = {
         r.i: r.f
-        for r in df.select("i", csv_text.fields(csv_text.strip_line(F.col("line"))).alias("f")).collect()
+        for r in df.select("i", csv_text.fields(csv_text.strip_line(F.col("line")), len(rows[0])).alias("f")).collect()
     }
     for i, values in enumerate(rows):
         # Python's writer leaves a lone empty field unquoted only when the
