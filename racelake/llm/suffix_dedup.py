@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from racelake.llm.repeats import covered, keyed_texts, repeated_spans, same_row
 from racelake.llm.sequences import byte_symbols
 
-TRIGGER_BYTES = 32
+#: Length of what is hashed for a trigger. Short ones also meet in common phrases
+#: that are no repeats, and every such meeting is searched byte by byte.
+TRIGGER_BYTES = 128
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
