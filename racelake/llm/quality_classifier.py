@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ BUCKET_BITS = 16
 WORD_GRAMS = (1, 2)
 BYTE_GRAMS = (3, 4)
 #: The model is fitted on at most so many labelled documents, chosen by the
-#: hash of their id; their features fit in the memory of one machine.
+#: hash of their id; one task holds their features and trains.
 TRAINING_DOCUMENTS = 8000
 
 
@@ -42,6 +41,13 @@ def _grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
             yield buckets, starts, np.maximum(starts, first[1:] - size + 1)
 
 
+def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The different buckets of a text, and the share of each in all n-grams."""
+    own = [buckets[a:b] for buckets, (a,), (b,) in _grams([text])]
+    found, counts = np.unique(np.concatenate(own).astype(np.uint16), return_counts=True)
+    return found, (counts / max(1, counts.sum())).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Trained vectors, already multiplied by the softmax weights: as the
@@ -114,33 +120,24 @@ def train_quality_model(
         .limit(most)
     )
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, shares = [], []
-            for text in batch.column("text").to_pylist():
-                own = [buckets[a:b] for buckets, (a,), (b,) in _grams([text])]
-                found, counts = np.unique(np.concatenate(own), return_counts=True)
-                ids.append(found)
-                shares.append((counts / max(1, counts.sum())).astype(np.float32))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("id", "label")), pa.array(ids, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-                names=["id", "label", "buckets", "shares"],
-            )
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([(c, "ascending") for c in ("id", "label", "text")])
+        rows = [_features(text.as_py()) for text in sample.column("text")]
+        model = _fit(rows, sample.column("label").to_numpy(), dimensions, epochs, rate, seed)
+        return pa.table({"weights": pa.array([model.weights], pa.list_(pa.float64())), "bias": [model.bias]})
 
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
-    rows = (
+    fitted = (
         docs.select(F.col(id_column).alias("id"), text.alias("text"))
         .join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
         .select("id", "label", "text")
-        .mapInArrow(features, f"id {docs.schema[id_column].dataType.simpleString()}, label int, buckets array<int>, shares array<float>")
+        .groupBy(F.lit(0).alias("all"))
+        .applyInArrow(fit, "weights array<double>, bias double")
         .toArrow()
     )
-    if not rows.num_rows:
+    if not fitted.num_rows:
         return QualityModel(np.zeros(1 << BUCKET_BITS), 0.0)
-    # The features are views into what was collected; only their order is made the same for every run.
-    order = pa.compute.sort_indices(rows.select(["id", "label"]), [("id", "ascending"), ("label", "ascending")]).to_numpy()
-    pairs = [(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(rows.column("buckets"), rows.column("shares"), strict=True)]
-    return _fit([pairs[i] for i in order], rows.column("label").to_numpy()[order], dimensions, epochs, rate, seed)
+    return QualityModel(fitted.column("weights").combine_chunks().flatten().to_numpy(), fitted.column("bias")[0].as_py())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:

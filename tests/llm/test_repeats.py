@@ -14,7 +14,10 @@ SCHEMA = "doc_id long, text string, n_words string"
 def corpus():
     """Made-up texts that share passages, among them odd ones."""
     random.seed(3)
-    word = lambda: random.choice(["ab", "cé", "d", "e,", "f"]) + str(random.randrange(40))
+
+    def word():
+        return random.choice(["ab", "cé", "d", "e,", "f"]) + str(random.randrange(40))
+
     shared = [" ".join(word() for _ in range(12)) for _ in range(3)]
     texts = [" ".join([*(word() for _ in range(random.randrange(9))), random.choice(shared), *(word() for _ in range(random.randrange(9)))]) for _ in range(30)]
     texts += [None, "", " \n\t", "x", "x", "a " * 40, texts[0], texts[0].replace(" ", " "), shared[0] * 30]
