@@ -210,9 +210,9 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
             cells, found = np.unique(batch.column("tokens").flatten().to_numpy().view(np.uint64) % np.uint64(FREQUENCY_CELLS), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64)), pa.array(found)], names=["cell", "n"])
 
-    counted = sets.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counted = sets.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     level = np.zeros(FREQUENCY_CELLS, np.uint8)
-    level[counted["cell"]] = 2 * np.log2(counted["n"].to_numpy(float))
+    level[counted["cell"].to_numpy()] = 2 * np.log2(counted["n"].to_numpy())
     shared = sets.sparkSession.sparkContext.broadcast(level)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
