@@ -139,22 +139,8 @@ def _grouped_texts(texts: DataFrame, shingle: int, threshold: Fraction) -> DataF
             found = [len(s) for s in shingle_sets(batch.column("text").to_pylist(), shingle)]
             yield pa.RecordBatch.from_arrays([batch.column("row_id"), batch.column("text_key"), pa.array(found, pa.int64())], names=["row_id", "text_key", "n_shingles"])
 
-    def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column("text").to_pylist(), shingle)
-            first = [s[: len(s) - _up(threshold, len(s)) + _up(_EXTRA, len(s))] for s in sets]
-            rows = np.repeat(np.arange(len(sets)), [len(f) for f in first])
-            needed = np.array([_up(_EXTRA * threshold, len(s)) for s in sets], np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("text_key").take(pa.array(rows)), pa.array(needed[rows]), pa.array(np.concatenate([np.zeros(0, np.uint64), *first]).view(np.int64))],
-                names=["text_key", "needed", "token"],
-            )
-
     known = texts.mapInArrow(sizes, f"row_id {id_type}, text_key long, n_shingles long").checkpoint()
-    tokens = texts.select("text_key", "text").mapInArrow(first_tokens, "text_key long, needed int, token long")
-    met = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(own_exchange("token").alias("key"))
-    alike = tokens.join(met, own_exchange("token") == F.col("key"), "left_semi").groupBy("text_key", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed")
-    one_each = known.groupBy("text_key").agg(F.min("row_id").alias("row_id")).join(alike, "text_key", "left_semi").checkpoint()
+    one_each = known.groupBy("text_key").agg(F.min("row_id").alias("row_id")).join(_meeting_texts(texts, shingle, threshold), "text_key", "left_semi").checkpoint()
     # The bit map keeps most other texts out of the exchange of whole sets.
     cells = F.shiftrightunsigned("text_key", 64 - FILTER_BITS)
     wanted = texts.sparkSession.sparkContext.broadcast(bit_map(one_each.select(cells.alias("cell")), "cell", 1 << FILTER_BITS))
@@ -177,6 +163,25 @@ def _grouped_texts(texts: DataFrame, shingle: int, threshold: Fraction) -> DataF
     return grouped.select("row_id", "text_key", "n_shingles", component.alias("component")).checkpoint()
 
 
+def _meeting_texts(texts: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
+    """Texts with enough of their first tokens, by hash, in other rows too: text_key."""
+
+    def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column("text").to_pylist(), shingle)
+            first = [s[: len(s) - _up(threshold, len(s)) + _up(_EXTRA, len(s))] for s in sets]
+            rows = np.repeat(np.arange(len(sets)), [len(f) for f in first])
+            needed = np.array([_up(_EXTRA * threshold, len(s)) for s in sets], np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("text_key").take(pa.array(rows)), pa.array(needed[rows]), pa.array(np.concatenate([np.zeros(0, np.uint64), *first]).view(np.int64))],
+                names=["text_key", "needed", "token"],
+            )
+
+    tokens = texts.select("text_key", "text").mapInArrow(first_tokens, "text_key long, needed int, token long")
+    met = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(own_exchange("token").alias("key"))
+    return tokens.join(met, own_exchange("token") == F.col("key"), "left_semi").groupBy("text_key", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed").select("text_key")
+
+
 def _without_unique_ones(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Drop sets with more tokens that occur in no other one than a similar
     pair can have. Half of all tokens, those of small hash, are looked at."""
