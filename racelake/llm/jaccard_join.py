@@ -17,7 +17,8 @@ block returns links that span its groups instead of all pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from fractions import Fraction
 
 import numpy as np
@@ -29,6 +30,10 @@ from racelake.llm.bit_maps import bit_map, has
 from racelake.llm.components import connected_components, own_exchange
 from racelake.llm.repeats import keyed_texts, same_row
 from racelake.llm.sequences import RangeHashes, mix, slices, split_words
+from racelake.plans.staging import staged_for_block
+
+#: Writes a table and returns the written copy.
+Store = Callable[[DataFrame], DataFrame]
 
 #: Token frequencies are counted in so many cells; they only order the tokens.
 FREQUENCY_CELLS = 1 << 19
@@ -131,16 +136,57 @@ def keep_one_of_each_group(
 
 def _grouped_texts(texts: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
     """Each row with its group of linked texts: row_id, text_key, n_shingles,
-    component (NULL for an empty set)."""
-    id_type = texts.schema["row_id"].dataType.simpleString()
+    component (NULL for an empty set). What is stored on the way is removed."""
+    with ExitStack() as stored:
+
+        def store(df: DataFrame) -> DataFrame:
+            return stored.enter_context(staged_for_block(df, "similar_texts"))
+
+        known = store(_first_tokens(texts, shingle, threshold))
+        meeting = _meeting_texts(known)
+        one_each = store(known.groupBy("text_key").agg(F.min("row_id").alias("row_id")).join(meeting, "text_key", "left_semi"))
+        with staged_for_block(_whole_sets(texts, one_each, shingle), "whole_sets") as candidates:
+            sets = store(_without_unique_ones(candidates, threshold))
+        families = _families(sets, threshold, store)
+        labels = connected_components(_compare(sets, families, threshold, store), store)
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grouped = known.join(labels, F.col("text_key") == labels["node"], "left")
+        component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "text_key"))
+        return grouped.select("row_id", "text_key", "n_shingles", component.alias("component")).checkpoint()
+
+
+def _first_tokens(texts: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
+    """Each row with the size of its set, its first tokens by hash, and how many
+    of these another text must have for the two to be similar."""
+
+    def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [len(s) for s in shingle_sets(batch.column("text").to_pylist(), shingle)]
-            yield pa.RecordBatch.from_arrays([batch.column("row_id"), batch.column("text_key"), pa.array(found, pa.int64())], names=["row_id", "text_key", "n_shingles"])
+            sets = shingle_sets(batch.column("text").to_pylist(), shingle)
+            first = [s[: len(s) - _up(threshold, len(s)) + _up(_EXTRA, len(s))].view(np.int64) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("row_id"),
+                    batch.column("text_key"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([_up(_EXTRA * threshold, len(s)) for s in sets], pa.int32()),
+                    pa.array(first, pa.list_(pa.int64())),
+                ],
+                names=["row_id", "text_key", "n_shingles", "needed", "first"],
+            )
+
+    id_type = texts.schema["row_id"].dataType.simpleString()
+    return texts.mapInArrow(first_tokens, f"row_id {id_type}, text_key long, n_shingles long, needed int, first array<long>")
+
 
-    known = texts.mapInArrow(sizes, f"row_id {id_type}, text_key long, n_shingles long").checkpoint()
-    one_each = known.groupBy("text_key").agg(F.min("row_id").alias("row_id")).join(_meeting_texts(texts, shingle, threshold), "text_key", "left_semi").checkpoint()
+def _meeting_texts(known: DataFrame) -> DataFrame:
+    """Texts with enough of their first tokens in other rows too: text_key."""
+    tokens = known.select("text_key", "needed", F.explode("first").alias("token"))
+    met = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(own_exchange("token").alias("key"))
+    return tokens.join(met, own_exchange("token") == F.col("key"), "left_semi").groupBy("text_key", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed").select("text_key")
+
+
+def _whole_sets(texts: DataFrame, one_each: DataFrame, shingle: int) -> DataFrame:
+    """The sets of the given rows: text_key, tokens."""
     # The bit map keeps most other texts out of the exchange of whole sets.
     cells = F.shiftrightunsigned("text_key", 64 - FILTER_BITS)
     wanted = texts.sparkSession.sparkContext.broadcast(bit_map(one_each.select(cells.alias("cell")), "cell", 1 << FILTER_BITS))
@@ -152,34 +198,9 @@ def _grouped_texts(texts: DataFrame, shingle: int, threshold: Fraction) -> DataF
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist(), shingle)]
             yield pa.RecordBatch.from_arrays([batch.column("row_id"), batch.column("text_key"), pa.array(sets, pa.list_(pa.int64()))], names=["row_id", "text_key", "tokens"])
 
+    id_type = texts.schema["row_id"].dataType.simpleString()
     candidates = texts.mapInArrow(whole_sets, f"row_id {id_type}, text_key long, tokens array<long>")
-    sets = candidates.join(one_each, same_row(candidates, one_each), "left_semi").select("text_key", "tokens").checkpoint()
-    sets = _without_unique_ones(sets, threshold)
-    families = _families(sets, threshold)
-    labels = connected_components(_compare(sets, families, threshold))
-
-    grouped = known.join(labels, F.col("text_key") == labels["node"], "left")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "text_key"))
-    return grouped.select("row_id", "text_key", "n_shingles", component.alias("component")).checkpoint()
-
-
-def _meeting_texts(texts: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
-    """Texts with enough of their first tokens, by hash, in other rows too: text_key."""
-
-    def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column("text").to_pylist(), shingle)
-            first = [s[: len(s) - _up(threshold, len(s)) + _up(_EXTRA, len(s))] for s in sets]
-            rows = np.repeat(np.arange(len(sets)), [len(f) for f in first])
-            needed = np.array([_up(_EXTRA * threshold, len(s)) for s in sets], np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("text_key").take(pa.array(rows)), pa.array(needed[rows]), pa.array(np.concatenate([np.zeros(0, np.uint64), *first]).view(np.int64))],
-                names=["text_key", "needed", "token"],
-            )
-
-    tokens = texts.select("text_key", "text").mapInArrow(first_tokens, "text_key long, needed int, token long")
-    met = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(own_exchange("token").alias("key"))
-    return tokens.join(met, own_exchange("token") == F.col("key"), "left_semi").groupBy("text_key", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed").select("text_key")
+    return candidates.join(one_each, same_row(candidates, one_each), "left_semi").select("text_key", "tokens")
 
 
 def _without_unique_ones(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -204,10 +225,10 @@ def _without_unique_ones(sets: DataFrame, threshold: Fraction) -> DataFrame:
             most = [len(t) - _up(threshold, len(t)) for t in batch.column("tokens")]
             yield batch.filter(pa.array([a <= b for a, b in zip(alone, most, strict=True)], pa.bool_()))
 
-    return sets.mapInArrow(keep, sets.schema).checkpoint()
+    return sets.mapInArrow(keep, sets.schema)
 
 
-def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _families(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """For each text that shares a rare token, its family: text_key, family."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,18 +257,18 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
     leaders = tokens.groupBy("token").agg(F.min("text_key").alias("leader"), F.max("text_key").alias("other")).where("leader <> other")
     leaders = leaders.select(own_exchange("token").alias("key"), "leader")
     edges = tokens.join(leaders, own_exchange("token") == F.col("key")).select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
-    return connected_components(edges).select(F.col("node").alias("text_key"), F.col("component").alias("family"))
+    return connected_components(edges, store).select(F.col("node").alias("text_key"), F.col("component").alias("family"))
 
 
-def _compare(sets: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
+def _compare(sets: DataFrame, families: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Links that join all similar texts of each family: a, b."""
     # Similar sets are of similar size: in the same class of sizes or the next.
     step = 1.001 * math.log(1 / threshold)
     classes = F.floor(F.log(F.size("tokens")) / step)
-    parts = (
-        families.join(sets.select(F.col("text_key"), F.explode(F.array(classes, classes + 1)).alias("class")), "text_key")
-        .select("text_key", F.xxhash64("family", "class").alias("part"))
-        .checkpoint()
+    parts = store(
+        families.join(sets.select(F.col("text_key"), F.explode(F.array(classes, classes + 1)).alias("class")), "text_key").select(
+            "text_key", F.xxhash64("family", "class").alias("part")
+        )
     )
     sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(own_exchange("part").alias("key"), "n")
     own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
