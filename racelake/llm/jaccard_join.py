@@ -37,8 +37,10 @@ Store = Callable[[DataFrame], DataFrame]
 
 #: Token frequencies are counted in so many cells; they only order the tokens.
 FREQUENCY_CELLS = 1 << 19
-#: Texts of a family are compared in pairs of blocks of about this many.
-BLOCK_TEXTS = 256
+#: Texts of a family are compared in pairs of blocks, of about so many texts and
+#: tokens at most. A text is sent once for each block of its family.
+BLOCK_TEXTS = 1024
+BLOCK_TOKENS = 2_000_000
 #: Further tokens, as a share of a set, by which its first ones are extended.
 _EXTRA = Fraction(1, 25)
 #: Size of the map of texts that can have a near copy: 16 MB, whatever the corpus.
@@ -107,7 +109,8 @@ def link_similar_texts(
     """
     grouped = _grouped_texts(keyed_texts(docs, id_column, text_column), shingle, threshold)
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("row_id").alias("component_id"))
-    return grouped.join(smallest, "component", "left").select(
+    smallest = smallest.select(own_exchange("component").alias("key"), "component_id")
+    return grouped.join(smallest, own_exchange("component") == F.col("key"), "left").select(
         F.col("row_id").alias(id_column), "n_shingles", F.when(F.col("component").isNull(), F.col("row_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
@@ -266,16 +269,22 @@ def _compare(sets: DataFrame, families: DataFrame, threshold: Fraction, store: S
     step = 1.001 * math.log(1 / threshold)
     classes = F.floor(F.log(F.size("tokens")) / step)
     parts = store(
-        families.join(sets.select(F.col("text_key"), F.explode(F.array(classes, classes + 1)).alias("class")), "text_key").select(
-            "text_key", F.xxhash64("family", "class").alias("part")
+        families.join(sets.select(F.col("text_key"), F.size("tokens").alias("n_tokens"), F.explode(F.array(classes, classes + 1)).alias("class")), "text_key").select(
+            "text_key", "n_tokens", F.xxhash64("family", "class").alias("part")
         )
     )
-    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(own_exchange("part").alias("key"), "n")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("n_tokens") / BLOCK_TOKENS)).cast("int")
+    sizes = (
+        parts.groupBy("part")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("n_tokens").alias("n_tokens"))
+        .where("n > 1")
+        .select(own_exchange("part").alias("key"), blocks.alias("blocks"))
+    )
     own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
     other = F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (F.col("blocks") == 1) | (x != F.col("own"))))
     members = (
         parts.join(sizes, own_exchange("part") == F.col("key"))
-        .select("text_key", "part", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
+        .select("text_key", "part", "blocks")
         .withColumn("own", own)
         .withColumn("other", other)
         .select("text_key", F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
