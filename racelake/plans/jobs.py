@@ -21,6 +21,7 @@ from racelake.operators import (
     parsing,
     profiling,
     reports,
+    standings,
 )
 from racelake.operators.star import (
     Star,
@@ -33,7 +34,7 @@ from racelake.operators.star import (
 from racelake.plans.staging import stage, staged_for_block
 from racelake.settings import CLEAN_COLUMNS, RAW_RESULT_COLUMNS
 from racelake.sources import csv_text
-from racelake.sources.tables import read_countries, read_results, read_table
+from racelake.sources.tables import RESULT_TABLES, read_countries, read_results, read_table
 
 # The large race series of the results source; the default event for the
 # single-event lookups.
@@ -438,3 +439,46 @@ def event_course_records(spark: SparkSession, folder: str) -> DataFrame:
     are stored while the records are computed, then removed."""
     with staged_for_block(_clean(spark, folder), "clean_results") as silver:
         return stage(reports.event_course_records(silver), "event_course_records")
+
+
+# ------------------------------------------------------------ current results
+
+
+def _valid(spark: SparkSession, folder: str, tables: tuple[str, ...] = RESULT_TABLES) -> DataFrame:
+    """Parsed rows that pass the cleaning rules, repeats included."""
+    return cleaning.apply_row_rules(parsing.parse_results(read_results(spark, folder, tables)))
+
+
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    return standings.current_results(_valid(spark, folder).where("source_athlete_id is not null"))
+
+
+def current_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return one result per athlete and race edition, the one landed
+    last. The first landings are stored, then the later ones merged into them.
+    Rows without a source athlete id are stored apart."""
+    first, late = (_valid(spark, folder, (name,)) for name in RESULT_TABLES)
+    stage(first.unionByName(late).where("source_athlete_id is null"), "results_without_athlete")
+    with staged_for_block(standings.current_results(first.where("source_athlete_id is not null")), "current_results") as stored:
+        merged = stage(standings.current_results(late.where("source_athlete_id is not null"), stored), "current_results")
+    return merged.select(*standings.CURRENT_COLUMNS)
+
+
+def race_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every athlete's place in each race edition and the gap to the winner."""
+    return standings.race_rankings(_current(spark, folder))
+
+
+def course_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    """Which races run slow or fast for the same athletes."""
+    return standings.course_difficulty(_current(spark, folder))
+
+
+def athlete_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many athletes of each debut year race again in later years."""
+    return standings.athlete_retention(_valid(spark, folder))
+
+
+def event_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Race names that differ only in case or white space, with the main one."""
+    return standings.event_name_variants(_clean(spark, folder))
