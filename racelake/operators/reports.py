@@ -114,7 +114,7 @@ def view_duration_country_avg(star: Star) -> DataFrame:
 
 
 def _duration_results(star: Star, hours: float | None = None) -> DataFrame:
-    """Fact rows of time-limited events joined inner to all four dimensions;
+    """Fact rows of time-limited events with their event, day and country;
     the country comes from the fact's own country id."""
     events = _events(star, "duration")
     if hours is not None:
@@ -125,13 +125,7 @@ def _duration_results(star: Star, hours: float | None = None) -> DataFrame:
     )
     countries = _countries(star).select("country_id", "country_code", "country_name")
     calendar = F.broadcast(star.dim_date.select("date_id", "year"))
-    athletes = star.dim_athlete.select("athlete_id", "athlete_gender")
-    return (
-        fact.join(events, "event_id")
-        .join(calendar, "date_id")
-        .join(countries, "country_id")
-        .join(athletes, "athlete_id")
-    )
+    return fact.join(events, "event_id").join(calendar, "date_id").join(countries, "country_id")
 
 
 def _longest(df: DataFrame, k: int) -> DataFrame:
@@ -146,10 +140,17 @@ def _longest(df: DataFrame, k: int) -> DataFrame:
     ).limit(k)
 
 
+def _longest_with_athletes(star: Star, k: int, hours: float | None = None) -> DataFrame:
+    """The k longest time-limited results with their athletes. Each result has
+    its athlete, so only the k rows are joined to the athlete dimension."""
+    top = _longest(_duration_results(star, hours), k)
+    return _longest(top.join(star.dim_athlete.select("athlete_id", "athlete_gender"), "athlete_id"), k)
+
+
 def view_duration_top_distance(star: Star, k: int = 200) -> DataFrame:
     """The k longest distances covered in time-limited races, with athlete,
     country, race and year; an athlete may appear many times."""
-    top = _longest(_duration_results(star), k)
+    top = _longest_with_athletes(star, k)
     return top.select(
         "athlete_id",
         "athlete_gender",
@@ -164,7 +165,7 @@ def view_duration_top_distance(star: Star, k: int = 200) -> DataFrame:
 
 def top_24h_athletes(star: Star, hours: float = 24, k: int = 10) -> DataFrame:
     """The k longest distances covered in races of the given time limit."""
-    top = _longest(_duration_results(star, hours), k)
+    top = _longest_with_athletes(star, k, hours)
     return top.select(
         "athlete_id", "athlete_gender", "country_code", "event_name", "performance_km", "year"
     )
