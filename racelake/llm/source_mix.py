@@ -4,7 +4,9 @@ Every source is a stream of shuffled documents cut into blocks of equally many
 words. The golden-ratio sequence spreads points evenly over 0 to 1; each point
 is a slot of the mix and falls to the source whose share of the cumulative
 weights it hits. The n-th slot of a source takes the n-th block of its stream,
-so any stretch of the mix has the sources near their target weights.
+so any stretch of the mix has the sources near their target weights. Blocks
+left over when the points end, a few for each source at most, follow in shuffled
+order, so every source reaches its target.
 """
 
 from __future__ import annotations
@@ -114,7 +116,7 @@ def mix_sources(
     shares = (
         targets.withColumn("to", F.sum("target").over(ranges) / F.lit(total or 1.0))
         .withColumn("from", F.col("to") - F.col("target") / F.lit(total or 1.0))
-        .select("number", F.round("target").cast("long").alias("words"), "from", "to", F.explode(F.sequence(F.floor(F.col("from") * _CELLS), F.floor(F.col("to") * _CELLS))).alias("cell"))
+        .select("number", "from", "to", F.explode(F.sequence(F.floor(F.col("from") * _CELLS), F.floor(F.col("to") * _CELLS))).alias("cell"))
     )
     hit = (
         docs.sparkSession.range(slots)
@@ -123,9 +125,20 @@ def mix_sources(
         .withColumn("cell", F.floor(F.col("point") * _CELLS))
         .join(shares, "cell")
         .where((F.col("point") >= F.col("from")) & (F.col("point") < F.col("to")))
-        .select("slot", "number", "words")
+        .select("slot", "number")
     )
     ranked = _totals_before(hit, "number", F.floor(F.col("slot") / (1 << 16)), ["slot"], F.lit(1), "block")
+    held = hit.groupBy("number").agg(F.count(F.lit(1)).alias("held"))
+    needed, first_left = F.ceil(F.round("target").cast("long") / block_words), F.coalesce("held", F.lit(0))
+    left_over = (
+        targets.join(held, "number", "left")
+        .where(first_left < needed)
+        .select("number", F.explode(F.sequence(first_left, needed - 1)).alias("block"), F.lit(0).alias("all"))
+        .withColumn("shuffled", F.xxhash64(F.lit(seed), "number", "block"))
+        .checkpoint()
+    )
+    last = _totals_before(left_over, "all", F.pmod("shuffled", F.lit(_PARTS)), ["shuffled", "number", "block"], F.lit(1), "after")
+    ranked = ranked.select("number", "block", "slot").unionByName(last.select("number", "block", (F.col("after") + slots).alias("slot")))
 
     again = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))).alias("reading")
     first_word = F.col("reading") * F.col("source_size") + F.col("start")

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from racelake.llm.decontamination import find_benchmark_passages
 from racelake.llm.html_text import extract_main_text
@@ -112,6 +113,17 @@ def test_mix(spark):
     assert words_taken(mix_sources(docs.limit(0))).count() == 0
 
 
+def test_small_sources_reach_their_targets(spark):
+    # Equal weights: the small sources are read twice, the large one takes the rest.
+    rows = [(i, "w " * 500, "large") for i in range(400)] + [(1000 + i, "w " * 20, f"small {i}") for i in range(60)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.source: r.taken for r in words_taken(mix).groupBy("source").agg(F.sum("taken").alias("taken")).collect()} == {
+        "large": 198_800, **{f"small {i}": 40 for i in range(60)}
+    }
+    # No slot holds blocks of two sources.
+    assert mix.schedule.groupBy("slot").agg(F.count_distinct("number").alias("n")).where("n > 1").count() == 0
+
+
 def test_quality(spark):
     random.seed(6)
     good = [" ".join(random.choice(["the", "tea", "eat", "hen", "ten"]) + random.choice("nmst") for _ in range(60)) for _ in range(80)]
