@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from racelake.llm.bit_maps import bit_map, has
 from racelake.llm.components import connected_components, own_exchange
-from racelake.llm.repeats import keyed_texts, same_row
+from racelake.llm.repeats import keyed_texts
 from racelake.llm.sequences import RangeHashes, mix, slices, split_words
 from racelake.plans.staging import staged_for_block
 
@@ -189,21 +189,27 @@ def _meeting_texts(known: DataFrame) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, one_each: DataFrame, shingle: int) -> DataFrame:
-    """The sets of the given rows: text_key, tokens."""
+    """The sets of the given rows, one for each text: text_key, tokens."""
     # The bit map keeps most other texts out of the exchange of whole sets.
     cells = F.shiftrightunsigned("text_key", 64 - FILTER_BITS)
     wanted = texts.sparkSession.sparkContext.broadcast(bit_map(one_each.select(cells.alias("cell")), "cell", 1 << FILTER_BITS))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in batches:
             keys = batch.column("text_key").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
             batch = batch.filter(pa.array(has(wanted.value, keys.astype(np.int64))))
+            # Rows equal in id and text leave a task once.
+            rows = zip(batch.column("row").to_pylist(), batch.column("text_key").to_pylist(), strict=True)
+            batch = batch.filter(pa.array([not (r in sent or sent.add(r)) for r in rows], pa.bool_()))
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text").to_pylist(), shingle)]
-            yield pa.RecordBatch.from_arrays([batch.column("row_id"), batch.column("text_key"), pa.array(sets, pa.list_(pa.int64()))], names=["row_id", "text_key", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text_key"), pa.array(sets, pa.list_(pa.int64()))], names=["row", "text_key", "tokens"])
 
-    id_type = texts.schema["row_id"].dataType.simpleString()
-    candidates = texts.mapInArrow(whole_sets, f"row_id {id_type}, text_key long, tokens array<long>")
-    return candidates.join(one_each, same_row(candidates, one_each), "left_semi").select("text_key", "tokens")
+    row = F.xxhash64("row_id").alias("row")
+    candidates = texts.select(row, "text_key", "text").mapInArrow(whole_sets, "row long, text_key long, tokens array<long>")
+    # Grouped by the keys of the join, the sets need no further exchange.
+    chosen = candidates.join(one_each.select(row, "text_key"), ["text_key", "row"], "left_semi")
+    return chosen.groupBy("text_key", "row").agg(F.first("tokens").alias("tokens")).select("text_key", "tokens")
 
 
 def _without_unique_ones(sets: DataFrame, threshold: Fraction) -> DataFrame:

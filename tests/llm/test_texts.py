@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from racelake.llm.decontamination import find_benchmark_passages
 from racelake.llm.html_text import extract_main_text
-from racelake.llm.jaccard_join import keep_one_of_each_group, link_similar_texts
+from racelake.llm.jaccard_join import _whole_sets, keep_one_of_each_group, link_similar_texts
 from racelake.llm.quality_classifier import score_quality, train_quality_model
 from racelake.llm.quality_rules import apply_quality_rules, gram_counts, likelihood_ratios
+from racelake.llm.repeats import keyed_texts
 from racelake.llm.secret_scan import RULES, compile_rules, find_secrets, redact_secrets
 from racelake.llm.source_mix import mix_sources, words_taken
 from racelake.llm.token_counts import SPLIT, CountTree, regex
@@ -55,6 +56,15 @@ def test_similar_texts(spark):
     assert kept == {i for i, (_, least) in expected.items() if i == least}
 
 
+def test_equal_rows_are_compared_once(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = 30 * [(None, text)] + 30 * [(5, text + " x")] + [(8, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    texts = keyed_texts(docs, "doc_id", "text")
+    assert _whole_sets(texts, texts.groupBy("text_key").agg(F.min("row_id").alias("row_id")), 5).count() == 3
+    assert Counter(r.component_id for r in link_similar_texts(docs).collect()) == {5: 60, 8: 1}
+
+
 def test_benchmark_passages(spark):
     docs = [(1, "x One two, THREE four five y"), (2, "two three"), (3, None), (4, "one two three"), (4, "one two three")]
     items = [(7, "one two three four"), (8, "Two-three"), (None, "five y"), (9, None), (10, "!")]
