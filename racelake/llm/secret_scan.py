@@ -32,26 +32,38 @@ _COUNTED = 8
 @dataclass(frozen=True)
 class Rule:
     """A secret is what head and then as many characters of tail as there are
-    match, if those of tail are at least so many. Heads are ASCII."""
+    match, if those of tail are at least so many. Heads are ASCII. What rest
+    matches after them belongs to the secret; it can be empty."""
 
     kind: str
     head: str
     tail: str
     least: int
+    rest: str = ""
 
     def matches(self, text: str) -> Iterator[tuple[int, int]]:
-        for match in re.finditer(f"{self.head}(?P<tail>{self.tail}+)", text, re.ASCII):
-            if match.end() - match.start("tail") >= self.least:
+        for match in re.finditer(f"{self.head}(?P<tail>{self.tail}+){self.rest}", text, re.ASCII):
+            if match.end("tail") - match.start("tail") >= self.least:
                 yield match.span()
 
 
+#: After the first line of a private key: all up to its last line or, where that
+#: is missing, the lines of the key, the last of which can be short. Line ends
+#: can be escaped, and lines quoted or indented.
+_KEY_LINES = (
+    r"""(?:(?:(?!-----BEGIN\x20)[\s\S])*?-----END\x20(?:[A-Z]+\x20)?PRIVATE\x20KEY-----"""
+    r"""|(?:(?:[\s>"'`,+]|\\[nrt])*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+"""
+    r"""(?:(?:(?:[\s>"'`,+]|\\[nrt])*+[A-Za-z0-9+/]{16,}+=*+)++"""
+    r"""(?:["'`,+\x20\t]*+(?:\r?\n|\\n|\x20)[>"'`+\x20\t]*+[A-Za-z0-9+/]++=*+(?=["'`\\]|[\x20\t\r]*(?:\n|\Z)))?)?)"""
+)
+
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 8),
     Rule("access", "AKIA", "[A-Z0-9]", 12),
     Rule("hex", "", "[0-9a-f]", 32),
     Rule("github", "gh[pousr]_", "[A-Za-z0-9]", 36),
     Rule("slack", "xox[abprs]-", "[A-Za-z0-9-]", 10),
-    Rule("private_key", "-----BEGIN (?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY", "-", 5),
+    Rule("private_key", "-----BEGIN (?:RSA |EC |DSA |OPENSSH |ENCRYPTED )?PRIVATE KEY", "-", 5, _KEY_LINES),
 )
 
 

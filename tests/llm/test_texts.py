@@ -97,6 +97,24 @@ def test_secrets(spark):
     assert [r.text for r in redact_secrets(docs).orderBy("doc_id").collect()] == ["é [secret]'", texts[1], "[secret] [secret]", None, "", "[secret]", "[secret]"]
 
 
+def test_whole_private_keys_are_hidden(spark):
+    # Made-up keys.
+    lines = ["MIIEabc+/" * 7 + "Q", "Zz09+/xy" * 8, "c2hvcnQ="]
+    begin, end = "-----BEGIN {}PRIVATE KEY-----", "-----END {}PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    texts = {
+        "a\n" + "\n".join([begin.format(""), *lines, end.format("")]) + "\nb c": "a\n[secret]\nb c",
+        "\r\n".join([begin.format("ENCRYPTED "), *lines, end.format("ENCRYPTED ")]) + " b": "[secret] b",
+        'k = "' + "\\n".join([begin.format("RSA "), *lines, end.format("RSA ")]) + '\\n"': 'k = "[secret]\\n"',
+        "\n".join([begin.format("RSA "), headers, *lines]): "[secret]",
+        "\n".join([begin.format("EC "), *lines, "", "Some words follow."]): "[secret]\n\nSome words follow.",
+        "\n".join([begin.format(""), *lines[:2], "Some words follow."]): "[secret]\nSome words follow.",
+        "\n".join([begin.format(""), "Words.", begin.format(""), *lines, end.format(""), "Words."]): "[secret]\nWords.\n[secret]\nWords.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in redact_secrets(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_automaton_misses_nothing():
     random.seed(2)
     automaton = compile_rules()
