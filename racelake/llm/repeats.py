@@ -142,7 +142,8 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, window: int, gram: int, m
         .agg(F.min("at").alias("from"), F.max("at").alias("to"))
         .select("row_id", "text_key", F.struct(F.col("from").alias("start"), (F.col("to") + window).alias("end")).alias("span"))
     )
-    return whole.unionByName(partly).groupBy("row_id", "text_key").agg(F.collect_list("span").alias("spans"))
+    # Rows equal in id and text bring the same spans; a set holds them once.
+    return whole.unionByName(partly).groupBy("row_id", "text_key").agg(F.collect_set("span").alias("spans"))
 
 
 def covered(spans: pa.ListArray, row: int, size: int) -> np.ndarray:

@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from racelake.llm.substring_dedup import remove_repeated_passages
+from racelake.llm.repeats import keyed_texts, repeated_spans
+from racelake.llm.substring_dedup import remove_repeated_passages, word_symbols
 from racelake.llm.suffix_dedup import remove_repeated_strings
 
 SCHEMA = "doc_id long, text string, n_words string"
@@ -59,6 +60,17 @@ def test_strings(spark, length):
     assert Counter((*r[:4], bytes(r[4])) for r in found) == Counter(expected)
 
 
+def test_equal_rows_share_their_spans(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+
+    def spans(copies):
+        docs = spark.createDataFrame([(None, text)] * copies, "doc_id long, text string")
+        (row,) = repeated_spans(keyed_texts(docs, "doc_id", "text"), word_symbols, 9, 3).collect()
+        return sorted(row.spans)
+
+    assert spans(50) == spans(2)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(empty, sketch_bits=18).count() == remove_repeated_strings(empty).count() == 0
