@@ -51,6 +51,10 @@ _ASIDE_LABELS = frozenset(
     " share sharing social related comment comments respond disqus pagination pager".split()
 )
 _COMMENTS = frozenset(("comment", "comments"))
+#: Elements that can also be wrapped around a whole page.
+_WRAPPERS = frozenset(("form", "fieldset"))
+#: A container with so many times the text that is left without it is a wrapper.
+_WRAPPER_SHARE = 10
 
 
 @dataclass
@@ -60,6 +64,7 @@ class _Node:
     aside: bool
     article: bool
     parent: int
+    telling: bool = False
     shape: list[str] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
 
@@ -68,6 +73,35 @@ def _labels(attributes: str) -> list[str]:
     return [x for m in _LABEL.finditer(attributes) for x in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()) if x]
 
 
+def _free_wrappers(nodes: list[_Node], blocks: list[tuple[int, str]]) -> None:
+    """Take containers around the page's text for what they are, whatever their
+    names: those that hold its main element, more text in articles than is left
+    without them, or nearly all text under a name that can mean a layout."""
+    while any(node.aside for node in nodes):
+        shown, articles, total, main = ([0] * len(nodes) for _ in range(4))
+        for at, text in blocks:
+            shown[at] += len(text)
+            total[at] += len(text)
+        for at in range(len(nodes) - 1, 0, -1):
+            node, above = nodes[at], nodes[at].parent
+            total[above] += total[at]
+            if node.name in _ARTICLE and not node.aside:
+                articles[at], main[at] = shown[at], int(node.name == "main")
+            main[above] |= main[at]
+            articles[above] += articles[at]
+            if not node.aside:
+                shown[above] += shown[at]
+        hidden, wrappers = [False] * len(nodes), []
+        for at, node in enumerate(nodes[1:], 1):
+            hidden[at] = hidden[node.parent] or node.aside
+            if node.aside and not hidden[node.parent]:
+                if main[at] or articles[at] > shown[0] or (not node.telling and total[at] > _WRAPPER_SHARE * shown[0]):
+                    wrappers.append(at)
+        if not wrappers:
+            return
+        nodes[max(wrappers, key=lambda at: total[at])].aside = False
+
+
 def parse_page(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
     """A page's containers and its blocks of text, each with its container."""
     nodes, blocks, stack, line = [_Node("", "body", False, False, -1)], [], [0], []
@@ -104,10 +138,14 @@ def parse_page(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
             # A header inside an article holds its title.
             aside = not article and (name in _ASIDE and not (name == "header" and above.article) or bool(_ASIDE_LABELS.intersection(labels)) or name in _ARTICLE)
             above.shape.append(name)
-            nodes.append(_Node(f"{above.path}/{'.'.join([name, *labels])}", name, above.aside or aside, above.article or article, stack[-1]))
+            telling = name in _ASIDE - _WRAPPERS or name in _ARTICLE or bool(_COMMENTS.intersection(labels)) or bool(labels) and _ASIDE_LABELS.issuperset(labels)
+            nodes.append(_Node(f"{above.path}/{'.'.join([name, *labels])}", name, aside, above.article or article, stack[-1], telling))
             stack.append(len(nodes) - 1)
     line.append(page[last:])
     end_block()
+    _free_wrappers(nodes, blocks)
+    for node in nodes[1:]:
+        node.aside |= nodes[node.parent].aside
     return nodes, blocks
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from racelake.llm.decontamination import find_benchmark_passages
-from racelake.llm.html_text import extract_main_text
+from racelake.llm.html_text import _main_text, extract_main_text
 from racelake.llm.jaccard_join import _whole_sets, keep_one_of_each_group, link_similar_texts
 from racelake.llm.quality_classifier import score_quality, train_quality_model
 from racelake.llm.quality_rules import apply_quality_rules, gram_counts, likelihood_ratios
@@ -86,6 +86,14 @@ def test_page_text(spark):
     assert found == {1: "A & b\none two three\nx", 9: ""} | {i: f"Text {i}" for i in range(2, 9)}
 
 
+@pytest.mark.parametrize("wrapper", ['form id="aspnetForm"', 'div class="layout has-sidebar"', 'div class="no-sidebar"'])
+@pytest.mark.parametrize("content", ["article", "main", "div"])
+def test_wrappers_do_not_hide_the_page(wrapper, content):
+    aside = "<div class='sidebar'><p>Links</p></div><div class='comments'><p>First!</p></div>"
+    page = f"<body><{wrapper}><nav>Menu</nav><{content}><h1>Title</h1><p>Text of the page</p></{content}>{aside}</{wrapper.split()[0]}></body>"
+    assert _main_text(page, set()) == "Title\nText of the page"
+
+
 def test_secrets(spark):
     # Made-up credentials.
     texts = ["é token = 'abcdefgh1'", "PASSWORD: short", "AKIA" + "Z9" * 6 + " " + "0af" * 11, None, "", "api_key=" + "0123456789abcdef" * 2, "ghp_" + "g1" * 18]
