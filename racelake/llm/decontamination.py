@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from racelake.llm.components import own_exchange
 from racelake.llm.repeats import keyed_texts
 from racelake.llm.sequences import ALPHANUMERIC, RangeHashes, Words, slices, split_words, window_starts
 
@@ -206,16 +207,20 @@ def find_benchmark_passages(
 
         return texts.mapInArrow(mark, f"row_id {id_type}, text_key long, n_words long, hits array<long>, items array<string>")
 
+    if blocks == 1:
+        return search(0).select(F.col("row_id").alias(id_column), "n_words", F.col("hits").alias("hit_words"), F.array_sort("items").alias("items"))
     marked = search(0)
     for block in range(1, blocks):
         marked = marked.unionByName(search(block))
 
     def gathered(column: str) -> Column:
-        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(column))))
-
-    return (
-        marked.groupBy("row_id", "text_key", "n_words")
-        .agg(gathered("hits").alias("hit_words"), gathered("items").alias("items"), (F.count(F.lit(1)) / blocks).cast("int").alias("copies"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(F.col("row_id").alias(id_column), "n_words", "hit_words", "items")
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(column))))
+
+    # Sets hold what a block finds in equal texts once, however many rows have them.
+    merged = (
+        marked.withColumn("items", F.array_sort("items"))
+        .groupBy("text_key", "n_words")
+        .agg(gathered("hits").alias("hit_words"), gathered("items").alias("items"))
+        .select(own_exchange("text_key").alias("key"), "n_words", "hit_words", "items")
     )
+    return texts.join(merged, own_exchange("text_key") == F.col("key")).select(F.col("row_id").alias(id_column), "n_words", "hit_words", "items")

@@ -75,6 +75,9 @@ def test_benchmark_passages(spark):
             [(1, 7, (1, 2, 3, 4, 5, 6), ("7", "8")), (2, 2, (0, 1), ("8",)), (3, 0, (), ())] + 2 * [(4, 3, (0, 1, 2), ("7", "8"))]
         )
     assert find_benchmark_passages(docs, items.limit(0)).count() == 5
+    # With one block there is nothing to merge, so equal rows meet nowhere.
+    plan = find_benchmark_passages(docs, items, window=3)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
 
 
 def test_page_text(spark):
