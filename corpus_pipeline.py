@@ -19,6 +19,11 @@ from racelake.plans.staging import stage
 
 #: Documents less likely to be good than this are rejected.
 LEAST_QUALITY = 0.3
+#: So many words in a row of a benchmark item are a leak wherever they stand.
+LEAK_WORDS = 10
+#: Shorter items also occur by chance; they are a leak where they make up this
+#: share of a document's words.
+SHORT_ITEM_SHARE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,10 +38,17 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a passage of a benchmark item."""
+    """Drop documents with a passage of a benchmark item, and those that are
+    mostly made of items too short for one."""
     keyed = docs.withColumn("_text", F.xxhash64("text"))
-    found = find_benchmark_passages(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="_text")
-    leaks = stage(found.where(F.size("hit_words") > 0).select("_text").distinct(), "benchmark_leaks")
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    found = find_benchmark_passages(keyed, items.where(n_words >= LEAK_WORDS), window=LEAK_WORDS, id_column="_text").where(F.size("hit_words") > 0)
+    short = items.where((n_words > 0) & (n_words < LEAK_WORDS))
+    if not short.isEmpty():
+        mostly = (F.size("hit_words") > 0) & (F.size("hit_words") >= SHORT_ITEM_SHARE * F.col("n_words"))
+        found = found.unionByName(find_benchmark_passages(keyed, short, window=LEAK_WORDS, id_column="_text").where(mostly))
+    leaks = stage(found.select("_text").distinct(), "benchmark_leaks")
     return keyed.join(leaks, "_text", "left_anti").drop("_text")
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_texts
 from racelake.llm.decontamination import find_benchmark_passages
 from racelake.llm.html_text import _main_text, extract_main_text
 from racelake.llm.jaccard_join import _whole_sets, keep_one_of_each_group, link_similar_texts
@@ -80,6 +81,15 @@ def test_benchmark_passages(spark):
     assert "MapInArrow" in plan and "Exchange" not in plan
 
 
+def test_short_benchmark_items_drop_no_clean_documents(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    items = [(1, f"{passage} eleven"), (2, "Yes"), (3, "é b"), (4, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"{'x ' * 50} {passage}", "yes this is a clean text", "Yes!", "c é b", "", None, passage[:-4]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in drop_benchmark_texts(spark, docs, str(tmp_path)).collect()} == {1, 4, 5, 6}
+
+
 def test_page_text(spark):
     page = "<head><title>no</title></head><nav><a>Menu</a></nav><article><h1>A &amp; b</h1><p>one\n <b>two<br>three<p>x<div class='ad'>buy</div><script>'</p>'</script></article><footer>no"
     # A site without telling names: the first block is on every page.
