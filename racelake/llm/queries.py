@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from racelake.llm.decontamination import find_benchmark_passages
 from racelake.llm.html_text import extract_main_text
 from racelake.llm.jaccard_join import link_similar_texts
+from racelake.llm.merkle_manifest import fold, proof_digest, prove_rows, row_digest
 from racelake.llm.quality_classifier import score_quality, train_quality_model
 from racelake.llm.quality_rules import apply_quality_rules, gram_counts, likelihood_ratios
 from racelake.llm.secret_scan import find_secrets
@@ -99,3 +100,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Web pages with their main text."""
     return extract_main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, and whether a copy of the
+    documents, in which some lengths are wrong, passes against it."""
+    documents = _table(spark, folder, "documents")
+    wrong = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    tampered = row_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    rows = documents.withColumn("leaf", row_digest("doc_id", "source", "lang", "n_chars", "text"))
+    rows = rows.select("doc_id", "lang", "leaf", F.when(wrong, tampered).otherwise(F.col("leaf")).alias("copy"))
+    proved = prove_rows(rows, claim_column="copy").withColumn("folded_root", fold(F.col("claim"), F.col("proof")))
+    return proved.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
