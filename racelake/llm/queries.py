@@ -17,6 +17,8 @@ from racelake.llm.secret_scan import find_secrets
 from racelake.llm.source_mix import mix_sources, words_taken
 from racelake.llm.substring_dedup import remove_repeated_passages
 from racelake.llm.suffix_dedup import remove_repeated_strings
+from racelake.llm.whitening import fit_whitening, identity_error, usable, whiten
+from racelake.plans.staging import stage
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +114,30 @@ def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.select("doc_id", "lang", "leaf", F.when(wrong, tampered).otherwise(F.col("leaf")).alias("copy"))
     proved = prove_rows(rows, claim_column="copy").withColumn("folded_root", fold(F.col("claim"), F.col("proof")))
     return proved.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, counting
+    equal vectors once, with how far each vector lies from the centre."""
+    rows = _table(spark, folder, "embeddings").where(usable(F.col("embedding")))
+    rows = rows.select("vec_id", F.transform("embedding", lambda c: F.floor(256 * c.cast("double"))).alias("x"))
+    distinct = stage(rows.select("x").distinct(), "distinct_vectors")
+    model = fit_whitening(distinct, "x", components=4)
+    n, sums = (model.count, model.sums) if model else (0, [])
+    apart = F.zip_with("x", F.array(*map(F.lit, sums)).cast("array<long>"), lambda x, s: n * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    error = identity_error(whiten(distinct, model, "x"))
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)) if model else F.array().cast("array<double>")
+    return (
+        whiten(rows, model, "x")
+        .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            F.lit(n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("at")].alias("explained"),
+            F.lit(error).cast("double").alias("identity_error"),
+        )
+    )
