@@ -17,6 +17,7 @@ from racelake.llm.secret_scan import find_secrets
 from racelake.llm.source_mix import mix_sources, words_taken
 from racelake.llm.substring_dedup import remove_repeated_passages
 from racelake.llm.suffix_dedup import remove_repeated_strings
+from racelake.llm.toxicity import score_toxicity, train_toxicity_model
 from racelake.llm.whitening import fit_whitening, identity_error, usable, whiten
 from racelake.plans.staging import stage
 
@@ -141,3 +142,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(error).cast("double").alias("identity_error"),
         )
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with how likely a model learned from labelled ones finds them toxic."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = train_toxicity_model(documents, labels.where(~_held_out("doc_id")))
+    return score_toxicity(documents, model).select(
+        "doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
