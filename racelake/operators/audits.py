@@ -184,7 +184,7 @@ def audit_grain(star: Star) -> DataFrame:
     return _stack(frames)
 
 
-def _orphans(fact: DataFrame, dim: DataFrame, key: str, small: bool = False) -> DataFrame:
+def _orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose key matches no dimension row; NULL keys included.
 
     The fact is first counted per key, so only distinct keys meet the
@@ -192,8 +192,6 @@ def _orphans(fact: DataFrame, dim: DataFrame, key: str, small: bool = False) ->
     """
     per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     ids = dim.select(key).dropDuplicates()
-    if small:
-        ids = ids
     return per_key.join(ids, key, "left_anti").agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans")
     )
@@ -205,9 +203,7 @@ def audit_orphans(star: Star) -> DataFrame:
         [
             _orphans(fact, star.dim_event, "event_id").select(F.lit("orphan event").alias("tbl"), "orphans"),
             _orphans(fact, star.dim_athlete, "athlete_id").select(F.lit("orphan athlete").alias("tbl"), "orphans"),
-            _orphans(fact, star.dim_country, "country_id", small=True).select(
-                F.lit("orphan country").alias("tbl"), "orphans"
-            ),
+            _orphans(fact, star.dim_country, "country_id").select(F.lit("orphan country").alias("tbl"), "orphans"),
         ]
     )
 

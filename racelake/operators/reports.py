@@ -4,10 +4,9 @@ Plan shape: the fact is first reduced by its join keys (count, sums, minima
 and maxima are decomposable), and only then joined to the dimensions and
 rolled up. The fact never crosses the network whole: each mapper combines
 its rows per key, so a race series with a large share of all results turns
-into a few partial rows before the exchange. Country and calendar lookups
-are broadcast behind a size check; event and athlete dimensions are joined
-by key, and adaptive execution may turn those joins into broadcasts once
-their real sizes are known.
+into a few partial rows before the exchange. The calendar, whose size is fixed,
+is broadcast; other dimensions are joined by key, and adaptive execution may
+turn those joins into broadcasts once their real sizes are known.
 """
 
 from __future__ import annotations
@@ -273,11 +272,6 @@ def top_countries(star: Star, k: int = 10) -> DataFrame:
     ).limit(k)
 
 
-def event_lookup(star: Star, name: str) -> DataFrame:
-    """The event dimension row(s) whose name equals ``name`` exactly."""
-    return star.dim_event.filter(F.col("event_name") == F.lit(name))
-
-
 def event_result_count(star: Star, name: str) -> DataFrame:
     """Number of fact rows of the event with exactly this name (0 if none)."""
     events = star.dim_event.filter(F.col("event_name") == F.lit(name)).select("event_id")

@@ -2,15 +2,14 @@
 
 Each job takes a SparkSession and the folder holding ``race_results``,
 ``late_results`` and ``country_codes`` (Parquet), and returns a DataFrame.
-Jobs that publish a table write it (under the session's checkpoint folder)
-and return the stored copy. The star-based jobs clean the results once,
-store that table, and build the star from the stored copy.
+Jobs that build a table or view publish it under its name in the catalog (see
+``warehouse``), in place of the version before, and return it. Questions on the
+star schema read the published tables, which are built anew only after the
+input files have changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from racelake.operators import (
@@ -23,15 +22,9 @@ from racelake.operators import (
     reports,
     standings,
 )
-from racelake.operators.star import (
-    Star,
-    build_star,
-    dim_athlete,
-    dim_country,
-    dim_event,
-    fct_results,
-)
+from racelake.operators.star import Star
 from racelake.plans.staging import stage, staged_for_block
+from racelake.plans.warehouse import Warehouse, publish_tables
 from racelake.settings import CLEAN_COLUMNS, RAW_RESULT_COLUMNS
 from racelake.sources import csv_text
 from racelake.sources.tables import RESULT_TABLES, read_countries, read_results, read_table
@@ -50,8 +43,7 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
-    silver = stage(_clean(spark, folder), "clean_results")
-    return build_star(spark, silver, read_countries(spark, folder))
+    return Warehouse(spark, folder).star()
 
 
 # ------------------------------------------------------------ parse and clean
@@ -68,8 +60,8 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the cleaned wide results table."""
-    return stage(_clean(spark, folder), "clean_results")
+    """Publish and return the cleaned wide results table."""
+    return Warehouse(spark, folder).write("silver.clean_results")
 
 
 def rejected_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,56 +72,52 @@ def rejected_results(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- star tables
 
 
+def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every stored table under its name, and list them with comment and size."""
+    return publish_tables(Warehouse(spark, folder))
+
+
 def build_dim_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the country dimension (hashed key per lookup row)."""
-    return stage(dim_country(read_countries(spark, folder)), "dim_country")
+    """Publish and return the country dimension (hashed key per lookup row)."""
+    return Warehouse(spark, folder).write("gold.dim_country")
 
 
 def build_dim_event(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the event dimension (latest attributes per event)."""
-    return stage(dim_event(_clean(spark, folder)), "dim_event")
+    """Publish and return the event dimension (latest attributes per event)."""
+    return Warehouse(spark, folder).write("gold.dim_event")
 
 
 def build_dim_athlete(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the athlete dimension (latest attributes per athlete)."""
-    athletes = dim_athlete(_clean(spark, folder), dim_country(read_countries(spark, folder)))
-    return stage(athletes, "dim_athlete")
+    """Publish and return the athlete dimension (latest attributes per athlete)."""
+    return Warehouse(spark, folder).write("gold.dim_athlete")
 
 
 def build_fct_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the results fact (five keys, four measures)."""
-    fact = fct_results(_clean(spark, folder), dim_country(read_countries(spark, folder)))
-    return stage(fact, "fct_results")
+    """Publish and return the results fact (five keys, four measures)."""
+    return Warehouse(spark, folder).write("gold.fct_results")
 
 
 # ---------------------------------------------------------------------- views
 
 
-def _stored_view(spark: SparkSession, folder: str, view: Callable[[Star], DataFrame], name: str) -> DataFrame:
-    """Store a view and return the stored copy. The cleaned table it is
-    built from is stored only while the view is computed, then removed."""
-    with staged_for_block(_clean(spark, folder), "clean_results") as silver:
-        return stage(view(build_star(spark, silver, read_countries(spark, folder))), name)
-
-
 def view_distance_top_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return finishers and hours of distance races by country and length."""
-    return _stored_view(spark, folder, reports.view_distance_top_countries, "view_distance_top_countries")
+    """Publish and return finishers and hours of distance races by country and length."""
+    return Warehouse(spark, folder).write("gold.view_distance_top_countries")
 
 
 def view_distance_age_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return runners, hours and speed of distance races by age and length."""
-    return _stored_view(spark, folder, reports.view_distance_age_performance, "view_distance_age_performance")
+    """Publish and return runners, hours and speed of distance races by age and length."""
+    return Warehouse(spark, folder).write("gold.view_distance_age_performance")
 
 
 def view_duration_country_avg(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return runners and distances of time-limited races by country and limit."""
-    return _stored_view(spark, folder, reports.view_duration_country_avg, "view_duration_country_avg")
+    """Publish and return runners and distances of time-limited races by country and limit."""
+    return Warehouse(spark, folder).write("gold.view_duration_country_avg")
 
 
 def view_duration_top_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the 200 longest distances of time-limited races."""
-    return _stored_view(spark, folder, reports.view_duration_top_distance, "view_duration_top_distance")
+    """Publish and return the 200 longest distances of time-limited races."""
+    return Warehouse(spark, folder).write("gold.view_duration_top_distance")
 
 
 # ------------------------------------------------------------------ questions
@@ -172,8 +160,8 @@ def top_24h_athletes(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_lookup(spark: SparkSession, folder: str, name: str = DEFAULT_EVENT_NAME) -> DataFrame:
     """The event dimension row of one exact event name."""
-    clean = _clean(spark, folder)
-    return dim_event(clean.filter(clean.event_name == name))
+    events = Warehouse(spark, folder).read("gold.dim_event")
+    return events.where(events.event_name == name)
 
 
 def event_result_count(

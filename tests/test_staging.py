@@ -26,13 +26,10 @@ def test_scoped_store_is_removed_and_others_stay(spark):
     assert kept.count() == 100
 
 
-def test_view_job_keeps_only_the_view(spark, sf001):
+def test_view_job_leaves_no_intermediates(spark, sf001):
     before = _stage_folders(spark)
-    view = jobs.view_distance_top_countries(spark, sf001)
-    added = _stage_folders(spark) - before
-    assert len(added) == 1
-    assert os.path.isdir(os.path.join(added.pop(), "view_distance_top_countries"))
-    assert view.count() > 0
+    assert jobs.view_distance_top_countries(spark, sf001).count() > 0
+    assert _stage_folders(spark) == before
 
 
 def test_course_records_job_keeps_only_its_result(spark, sf001):
