@@ -4,8 +4,8 @@ The stream applies the same parse and row rules as the batch job, then a
 streaming ``dropDuplicates`` on the result identity. Its state holds every
 identity seen, so a repeat arriving in a later file, a later run or after a
 restart is dropped. The state is never evicted: a watermark on the event
-date would discard historical backfills, which land at any time. Use the
-RocksDB state store for large state.
+date would discard historical backfills, which land at any time. It therefore
+has to be on disk, and the stream doesn't start without the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -24,6 +24,16 @@ def clean_stream(raw_stream: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     return dedupe_results(kept)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def require_disk_state(spark: SparkSession) -> None:
+    """Raise ValueError if streaming state would be held in memory."""
+    if "RocksDB" not in spark.conf.get(STATE_STORE):
+        raise ValueError(f"set {STATE_STORE} to {DISK_STATE_STORE}: the stream remembers every result it has seen")
+
+
 def run_clean_stream(
     spark: SparkSession,
     raw_table: str,
@@ -33,6 +43,7 @@ def run_clean_stream(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> RunStats:
     """Append the cleaned rows of newly ingested raw rows, then stop."""
+    require_disk_state(spark)
     raw = (
         spark.readStream.schema(RAW_RESULT_DDL)
         .option("maxFilesPerTrigger", files_per_batch)

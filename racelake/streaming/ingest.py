@@ -1,21 +1,30 @@
 """Incremental ingest of landed CSV files into raw tables.
 
-Each raw table is fed by its own Structured Streaming query over a landing
-folder, run with an ``availableNow`` trigger: a run processes every file not
-yet recorded in the query's checkpoint and stops. Files are read with a
-declared schema (no inference scan), RFC-4180 quoting, and no trimming, so
-values land untouched. The sink is an append-only Parquet table whose commit
-log makes a rerun after a failure exactly-once.
+Each table is fed by its own Structured Streaming query over a landing folder,
+run with an ``availableNow`` trigger: a run processes every file not yet
+recorded in the query's checkpoint and stops. The sinks are append-only tables
+whose commit log makes a rerun after a failure exactly-once.
+
+The caller gives the schema. Every file's own header says which field belongs to
+which column, whatever their order. Records that don't fit go to a quarantine
+table with their text, file and reason, so no row is lost and none lands in a
+wrong column. Records may run across lines, so one task reads a file, in parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from racelake.settings import COUNTRY_DDL, RAW_RESULT_DDL
+from racelake.sources.csv_text import BOM, column_name, fits, path_below
 
 # Files per micro-batch: a backlog (first load, or a stream that was stopped
 # for a while) is taken in several bounded batches within one run instead of
@@ -31,22 +40,100 @@ class RunStats:
     input_rows: int
 
 
-def csv_stream(
-    spark: SparkSession, folder: str, schema_ddl: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """A stream of the data records of header CSV files under ``folder``."""
-    return (
-        spark.readStream.schema(schema_ddl)
+def _bind(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """Put the fields of each file in the order of the columns, by its header.
+
+    Rows come file by file, each in its order, with fields f0, f1, ... Headers
+    are left out, repeated ones too. In a file whose header doesn't name the
+    columns every row has the reason "header".
+    """
+    file, order, header = None, None, []
+    for batch in batches:
+        runs, start = pc.run_end_encode(batch.column("file_name")), 0
+        for end, name in zip(runs.run_ends.to_pylist(), runs.values.to_pylist(), strict=True):
+            part = batch.slice(start, end - start)
+            start = end
+            fields = [part.column(f"f{i}") for i in range(len(columns))]
+            if name != file:
+                file, header = name, [f[0].as_py() for f in fields]
+                names = [column_name((h or "").removeprefix(BOM)) for h in header]
+                order = [names.index(c) for c in columns] if sorted(names) == sorted(columns) else None
+                same = pa.array([order is not None] + [False] * (part.num_rows - 1))
+            else:
+                same = pa.repeat(False, part.num_rows)
+            reason = part.column("reason")
+            if order is None:
+                fields, reason = [pa.nulls(part.num_rows, pa.string())] * len(columns), pa.repeat("header", part.num_rows)
+            else:
+                again = pc.fill_null(pc.equal(fields[0], header[0]), False)
+                for field, value in zip(fields[1:], header[1:], strict=True):
+                    again = pc.and_(again, pc.fill_null(pc.equal(field, value), False))
+                same, fields = pc.or_(same, again), [fields[i] for i in order]
+            bound = pa.RecordBatch.from_arrays([*fields, part.column("file_name"), part.column("text"), reason], names=[*columns, "file_name", "text", "reason"])
+            yield bound.filter(pc.invert(same))
+
+
+def landed_records(spark: SparkSession, folder: str, schema_ddl: str, files_per_batch: int = FILES_PER_BATCH, with_text: bool = False) -> DataFrame:
+    """A stream of all records of the CSV files under a folder.
+
+    It has the columns of the schema as text, file_name, and the reason why the
+    record can't be stored: "header" if the file's header doesn't name the
+    columns, "fields" for a wrong number of fields, "values" if one doesn't fit
+    its column's type, otherwise NULL. An empty field is NULL, other text stays
+    as it is, but for line breaks in a field, which become line feeds. text is the record's own, or NULL unless asked for.
+    """
+    schema = StructType.fromDDL(schema_ddl)
+    fields = [f"f{i}" for i in range(len(schema))]
+    read = (
+        spark.readStream.schema(", ".join(f"{f} string" for f in [*fields, "_malformed"]))
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("header", "true")
+        .option("multiLine", "true")
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "\0")  # keeps quoted empty texts apart from empty fields
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_malformed")
         .csv(folder)
     )
+    text = F.coalesce("_malformed", F.to_csv(F.struct(*fields), {"escape": '"'})) if with_text else F.lit(None).cast("string")
+    rows = read.select(*fields, path_below(folder).alias("file_name"), text.alias("text"), F.when(F.col("_malformed").isNotNull(), "fields").alias("reason"))
+    columns = schema.fieldNames()
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _bind(batches, columns)
+
+    bound = rows.mapInArrow(bind, ", ".join(f"`{c}` string" for c in [*columns, "file_name", "text", "reason"]))
+    misfit = F.lit(False)
+    for field in schema:
+        misfit = misfit | ~fits(F.col(field.name), field.dataType.simpleString())
+    return bound.withColumn("reason", F.coalesce("reason", F.when(misfit, "values")))
+
+
+def good_records(records: DataFrame, schema_ddl: str) -> DataFrame:
+    """The records that fit the schema, in its types, and file_name."""
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema_ddl)]
+    return records.where(F.col("reason").isNull()).select(*typed, "file_name")
+
+
+def quarantined_records(records: DataFrame) -> DataFrame:
+    """The others: text, file_name and reason."""
+    return records.where(F.col("reason").isNotNull()).select("text", "file_name", "reason")
+
+
+def finish(query: StreamingQuery) -> RunStats:
+    """Wait until an availableNow run has taken everything that was there.
+
+    Its rows are those observed as "taken" if the stream has such a metric,
+    otherwise those read.
+    """
+    rows, ended = {}, False
+    while not ended:  # looks again and again, as Spark keeps the latest batches only
+        ended = query.awaitTermination(2)
+        for batch in query.recentProgress:
+            taken = batch.observedMetrics.get("taken")
+            rows[batch.batchId] = taken["rows"] if taken else batch.numInputRows
+    return RunStats(batches=len(rows), input_rows=sum(rows.values()))
 
 
 def run_available(stream: DataFrame, table_path: str, checkpoint: str) -> RunStats:
@@ -55,29 +142,29 @@ def run_available(stream: DataFrame, table_path: str, checkpoint: str) -> RunSta
     Progress lives in ``checkpoint``: a later run (or a restart after a
     failure) resumes where the last committed batch ended.
     """
-    query: StreamingQuery = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table_path)
-    )
-    query.awaitTermination()
-    progress = query.recentProgress
-    return RunStats(
-        batches=len(progress), input_rows=sum(int(p.get("numInputRows", 0)) for p in progress)
-    )
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return finish(writer.outputMode("append").trigger(availableNow=True).start(table_path))
+
+
+def _ingest(spark: SparkSession, landing: str, schema_ddl: str, table_path: str, checkpoint: str) -> RunStats:
+    good = good_records(landed_records(spark, landing, schema_ddl), schema_ddl).drop("file_name")
+    stats = run_available(good.observe("taken", F.count("*").alias("rows")), table_path, checkpoint)
+    faults = quarantined_records(landed_records(spark, landing, schema_ddl, with_text=True))
+    run_available(faults, f"{table_path}_quarantine", f"{checkpoint}_quarantine")
+    return stats
 
 
 def ingest_results(
     spark: SparkSession, landing: str, table_path: str, checkpoint: str
 ) -> RunStats:
-    """Append newly landed result files to the raw results table."""
-    return run_available(csv_stream(spark, landing, RAW_RESULT_DDL), table_path, checkpoint)
+    """Append newly landed result files to the raw results table, and records
+    that don't fit to a table of the same path with ``_quarantine`` after it."""
+    return _ingest(spark, landing, RAW_RESULT_DDL, table_path, checkpoint)
 
 
 def ingest_countries(
     spark: SparkSession, landing: str, table_path: str, checkpoint: str
 ) -> RunStats:
-    """Append newly landed country lookup files to the raw countries table."""
-    return run_available(csv_stream(spark, landing, COUNTRY_DDL), table_path, checkpoint)
+    """Append newly landed country lookup files to the raw countries table, as
+    ``ingest_results`` does."""
+    return _ingest(spark, landing, COUNTRY_DDL, table_path, checkpoint)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+from racelake.streaming.clean_stream import DISK_STATE_STORE, STATE_STORE
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(STATE_STORE, DISK_STATE_STORE)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
