@@ -24,6 +24,7 @@ from racelake.operators import (
 )
 from racelake.operators.star import Star
 from racelake.plans.staging import stage, staged_for_block
+from racelake.plans.totals import add_to_totals, start_totals, totals_at_every_level
 from racelake.plans.warehouse import Warehouse, publish_tables
 from racelake.settings import CLEAN_COLUMNS, RAW_RESULT_COLUMNS
 from racelake.sources import csv_text
@@ -181,6 +182,15 @@ def approx_finish_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_finish_time_quantiles(_star(spark, folder))
 
 
+def dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Results, times, distances and athletes by country, year and event type at
+    every level: those of the first landings, with the later ones added."""
+    first, late = (cleaning.clean_results(read_results(spark, folder, (name,))) for name in RESULT_TABLES)
+    start_totals(first)
+    add_to_totals(late)
+    return totals_at_every_level(spark)
+
+
 # ------------------------------------------------------------ cleaned audits
 
 
