@@ -40,7 +40,7 @@ FREQUENCY_CELLS = 1 << 19
 #: Texts of a family are compared in pairs of blocks, of about so many texts and
 #: tokens at most. A text is sent once for each block of its family.
 BLOCK_TEXTS = 1024
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 #: Further tokens, as a share of a set, by which its first ones are extended.
 _EXTRA = Fraction(1, 25)
 #: Size of the map of texts that can have a near copy: 16 MB, whatever the corpus.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Texts are hashed together up to this size, which keeps arrays in the cache.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
