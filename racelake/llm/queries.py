@@ -12,7 +12,7 @@ from racelake.llm.html_text import extract_main_text
 from racelake.llm.jaccard_join import link_similar_texts
 from racelake.llm.merkle_manifest import fold, proof_digest, prove_rows, row_digest
 from racelake.llm.quality_classifier import score_quality, train_quality_model
-from racelake.llm.quality_rules import apply_quality_rules, gram_counts, likelihood_ratios
+from racelake.llm.quality_rules import apply_quality_rules, gram_counts, likelihood_ratios, trusted_documents
 from racelake.llm.secret_scan import find_secrets
 from racelake.llm.source_mix import mix_sources, words_taken
 from racelake.llm.substring_dedup import remove_repeated_passages
@@ -75,7 +75,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labelled good are the trusted ones."""
     documents = _table(spark, folder, "documents")
     good = _table(spark, folder, "labels").where("quality = 1")
-    ratios = likelihood_ratios(gram_counts(documents.join(good, "doc_id", "left_semi")), gram_counts(documents))
+    ratios = likelihood_ratios(gram_counts(trusted_documents(documents, good)), gram_counts(documents))
     return apply_quality_rules(documents, ratios)
 
 
