@@ -5,13 +5,14 @@ of names and classes are one node. A node that looks the same on every page,
 in structure and in text, is presentation; one that varies is content. Its
 importance is the entropy of its variants over the pages, 0 to 1. Branches of
 low importance are removed from every page, as are those whose names say that
-they are not part of the text. A branch that a page marks as its article stays,
-whatever its importance, since pages can be copies of each other.
+they are not part of the text. In what a page marks as its article only small branches
+can be removed for low importance, since pages can be copies of each other.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -31,7 +32,10 @@ LEAST_PAGES = 4
 
 _NAME = r"[a-zA-Z][^\s/>]*"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|select|button|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(?:script|style|noscript|template|textarea|iframe|title|svg|select|button)(?:[^>]*[\s\"'])?/>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<control>svg|select|button)(?=[\s/>])[^>]*>.*?</(?P=control)\s*>"
     rf"|<(?P<close>/?)(?P<name>{_NAME})(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(?P<close2>/?)(?P<name2>{_NAME})[^>]*>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -53,8 +57,10 @@ _ASIDE_LABELS = frozenset(
 _COMMENTS = frozenset(("comment", "comments"))
 #: Elements that can also be wrapped around a whole page.
 _WRAPPERS = frozenset(("form", "fieldset"))
-#: A container with so many times the text that is left without it is a wrapper.
+#: A form with so many times the text that is left without it is a wrapper.
 _WRAPPER_SHARE = 10
+#: Class names that begin so say what a layout has, not what the element is.
+_LAYOUT = re.compile(r"(?:has|no|with|without)(?![a-z0-9])")
 
 
 @dataclass
@@ -70,7 +76,8 @@ class _Node:
 
 
 def _labels(attributes: str) -> list[str]:
-    return [x for m in _LABEL.finditer(attributes) for x in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()) if x]
+    names = [n for m in _LABEL.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split() if not _LAYOUT.match(n)]
+    return [x for n in names for x in re.split(r"[^a-z0-9]+", n) if x]
 
 
 def _free_wrappers(nodes: list[_Node], blocks: list[tuple[int, str]]) -> None:
@@ -95,7 +102,7 @@ def _free_wrappers(nodes: list[_Node], blocks: list[tuple[int, str]]) -> None:
         for at, node in enumerate(nodes[1:], 1):
             hidden[at] = hidden[node.parent] or node.aside
             if node.aside and not hidden[node.parent]:
-                if main[at] or articles[at] > shown[0] or (not node.telling and total[at] > _WRAPPER_SHARE * shown[0]):
+                if main[at] or articles[at] > shown[0] or (not node.telling and total[at] > (_WRAPPER_SHARE if node.name in _WRAPPERS else math.inf if shown[0] else 0) * shown[0]):
                     wrappers.append(at)
         if not wrappers:
             return
@@ -119,7 +126,9 @@ def parse_page(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
         line.append(page[last : tag.start()])
         last = tag.end()
         name = (tag["name"] or tag["name2"] or "").lower()
-        if not name or name in _INLINE:
+        # Elements of a page's own making stand in a line, unless named as no text.
+        own = "-" in name and not _ASIDE_LABELS.intersection(name.split("-"))
+        if not name or name in _INLINE or own:
             if name == "br":
                 line.append(" ")
             continue
@@ -133,7 +142,7 @@ def parse_page(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
             if at:
                 del stack[at:]
         else:
-            labels, above = _labels(tag["attributes"] or ""), nodes[stack[-1]]
+            labels, above = _labels(tag["attributes"] or "") + (name.split("-") if "-" in name else []), nodes[stack[-1]]
             article = name in _ARTICLE and not _COMMENTS.intersection(labels)
             # A header inside an article holds its title.
             aside = not article and (name in _ASIDE and not (name == "header" and above.article) or bool(_ASIDE_LABELS.intersection(labels)) or name in _ARTICLE)
@@ -152,7 +161,10 @@ def parse_page(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
 def _main_text(page: str, unimportant: set[str]) -> str:
     nodes, blocks = parse_page(page)
     for node in nodes[1:]:
-        node.aside |= nodes[node.parent].aside or (node.path in unimportant and not node.article)
+        above = nodes[node.parent]
+        # Pages can share an article; what only stands in one is a small part of it.
+        small = not node.article or above.article and 2 * sum(map(len, node.text)) < sum(map(len, above.text))
+        node.aside |= above.aside or (small and node.path in unimportant)
     marked = any(node.article and not node.aside for node in nodes)
     return "\n".join(text for at, text in blocks if not nodes[at].aside and (nodes[at].article or not marked))
 
@@ -170,7 +182,7 @@ def unimportant_nodes(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
             rows, paths, kinds, hashes = [], [], [], []
             for row, page in enumerate(batch.column("html").to_pylist()):
                 for node in parse_page(page)[0][1:]:
-                    if not node.aside and not node.article:
+                    if not node.aside:
                         for kind, parts in enumerate((node.shape, node.text)):
                             rows.append(row)
                             paths.append(node.path)
@@ -213,12 +225,14 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     columns stay; a column named as the text is replaced. A NULL or empty page
     has an empty text. Pages without a host in their URL form one site.
     """
-    keyed = pages.withColumns({"_site": _site(F.col(url_column)), "_html": F.coalesce(F.col(html_column), F.lit(""))})
-    parts = keyed.select(F.col("_site").alias("site"), F.xxhash64("_html").alias("page_key"), F.col("_html").alias("html"))
-    nodes = stage(unimportant_nodes(parts), "unimportant_nodes").select(F.col("site").alias("_of"), F.col("nodes").alias("_nodes"))
+    taken = {c.lower() for c in (*pages.columns, text_column)}
+    site, page, of, nodes_of = (next(n for n in (f"_{c}{'_' * i}" for i in range(len(taken) + 1)) if n not in taken) for c in ("site", "html", "of", "nodes"))
+    keyed = pages.withColumns({site: _site(F.col(url_column)), page: F.coalesce(F.col(html_column), F.lit(""))})
+    parts = keyed.select(F.col(site).alias("site"), F.xxhash64(page).alias("page_key"), F.col(page).alias("html"))
+    nodes = stage(unimportant_nodes(parts), "unimportant_nodes").select(F.col("site").alias(of), F.col("nodes").alias(nodes_of))
 
     @F.pandas_udf("string")
     def extract(page: pd.Series, unimportant: pd.Series) -> pd.Series:
         return pd.Series([_main_text(p, set() if u is None else set(u)) for p, u in zip(page, unimportant, strict=True)], dtype=object)
 
-    return keyed.join(nodes, F.col("_site") == F.col("_of"), "left").withColumn(text_column, extract("_html", "_nodes")).drop("_site", "_html", "_of", "_nodes")
+    return keyed.join(nodes, F.col(site) == F.col(of), "left").withColumn(text_column, extract(page, nodes_of)).drop(site, page, of, nodes_of)
