@@ -136,22 +136,29 @@ def finish(query: StreamingQuery) -> RunStats:
     return RunStats(batches=len(rows), input_rows=sum(rows.values()))
 
 
+def _start(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").trigger(availableNow=True).start(table_path)
+
+
 def run_available(stream: DataFrame, table_path: str, checkpoint: str) -> RunStats:
     """Append everything new in ``stream`` to a Parquet table, then stop.
 
     Progress lives in ``checkpoint``: a later run (or a restart after a
     failure) resumes where the last committed batch ended.
     """
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return finish(writer.outputMode("append").trigger(availableNow=True).start(table_path))
+    return finish(_start(stream, table_path, checkpoint))
 
 
 def _ingest(spark: SparkSession, landing: str, schema_ddl: str, table_path: str, checkpoint: str) -> RunStats:
     good = good_records(landed_records(spark, landing, schema_ddl), schema_ddl).drop("file_name")
-    stats = run_available(good.observe("taken", F.count("*").alias("rows")), table_path, checkpoint)
     faults = quarantined_records(landed_records(spark, landing, schema_ddl, with_text=True))
-    run_available(faults, f"{table_path}_quarantine", f"{checkpoint}_quarantine")
-    return stats
+    kept = _start(good.observe("taken", F.count("*").alias("rows")), table_path, checkpoint)
+    others = _start(faults, f"{table_path}_quarantine", f"{checkpoint}_quarantine")
+    try:
+        return finish(kept)
+    finally:
+        finish(others)
 
 
 def ingest_results(
