@@ -1,67 +1,30 @@
 """Removal of passages of words that occur more than once in a corpus.
 
-A count-min sketch goes first: every partition counts the anchors of its
-windows in a few rows of cells, the counts are merged, and an anchor whose
-cells were all hit twice or more may repeat. Cells are shared, so estimates
-can only be too high: no repeated window is lost. The second pass groups
-exactly, and only runs of windows whose anchor may repeat.
+A count-min sketch goes first: the partitions' sketches of the anchors of their
+windows are merged, and estimates from them can only be too high, so no repeated
+window is lost. The second pass groups exactly, and only runs of windows whose
+anchor may repeat.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelake.llm.bit_maps import bit_map, has
-from racelake.llm.repeats import Filter, covered, keyed_texts, repeated_spans, same_row
-from racelake.llm.sequences import RangeHashes, anchor_runs, mix, slices, word_symbols
+from racelake.llm.anchor_sketch import repeated_anchor_sketch
+from racelake.llm.repeats import covered, keyed_texts, repeated_spans, same_row
+from racelake.llm.sequences import word_symbols
 
-#: Cells in a row of the sketch, as a power of two. One bit each is broadcast:
-#: 2 rows of 2^27 cells are 32 MB, whatever the corpus. With far more anchors
-#: than cells the filter lets more through; the result stays the same.
-SKETCH_BITS = 27
-SKETCH_ROWS = 2
 GRAM_WORDS = 8
-
-
-def _cells(anchors: np.ndarray, row: int, bits: int) -> np.ndarray:
-    return (mix(anchors + np.uint64(row + 1)) >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def repeated_anchor_sketch(texts: DataFrame, window: int, bits: int = SKETCH_BITS) -> Filter:
-    """Merge the partitions' sketches; returns the test for anchors that may repeat."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            texts = batch.column("text").to_pylist()
-            for part in slices(texts):
-                symbols, first = word_symbols(texts[part])
-                found.append(anchor_runs(RangeHashes(symbols), first, window, min(GRAM_WORDS, window)).hashes)
-            anchors = np.concatenate(found)
-            for row in range(SKETCH_ROWS):
-                cells, counts = np.unique(_cells(anchors, row, bits) + (row << bits), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], names=["cell", "hits"])
-
-    cells = texts.select("text").mapInArrow(count, "cell long, hits long").groupBy("cell").agg(F.sum("hits").alias("hits")).where("hits > 1")
-    sketch = bit_map(cells, "cell", SKETCH_ROWS << bits)
-    shared = texts.sparkSession.sparkContext.broadcast(sketch)
-
-    def may_repeat(anchors: np.ndarray) -> np.ndarray:
-        keep = np.ones(len(anchors), bool)
-        for row in range(SKETCH_ROWS):
-            keep &= has(shared.value, _cells(anchors, row, bits) + (row << bits))
-        return keep
-
-    return may_repeat
+#: About how long a word is with the space after it; only sizes the sketch.
+WORD_BYTES = 6
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text", sketch_bits: int = SKETCH_BITS
+    docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text", sketch_bits: int | None = None
 ) -> DataFrame:
     """Remove every word that lies in a window of words found elsewhere too.
 
@@ -72,11 +35,12 @@ def remove_repeated_passages(
     Returns one row for each input row: the id column, n_words, n_removed and
     kept_text, the kept words joined by one space. Texts that are NULL, empty
     or shorter than a window keep all they have. Rows with NULL or repeated
-    ids count as texts of their own. Other columns are ignored.
+    ids count as texts of their own. Other columns are ignored. sketch_bits sets
+    the size of the sketch, which otherwise follows from that of the texts.
     """
     texts = keyed_texts(docs, id_column, text_column)
     gram = min(GRAM_WORDS, window)
-    spans = repeated_spans(texts, word_symbols, window, gram, repeated_anchor_sketch(texts, window, sketch_bits))
+    spans = repeated_spans(texts, word_symbols, window, gram, repeated_anchor_sketch(texts, word_symbols, window, gram, WORD_BYTES, sketch_bits))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

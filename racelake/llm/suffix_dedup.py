@@ -6,7 +6,8 @@ cut alike wherever they stand. Two suffixes of the corpus agree on their first
 n bytes exactly if they agree on the rest of their phrase and on the phrases
 after it; these classes of equal suffixes are what a suffix order puts side by
 side. They are found by grouping phrases (the dictionary) with the text that
-follows them, without sorting the corpus.
+follows them, without sorting the corpus. Triggers that occur once begin no
+repeat; a sketch of all triggers keeps nearly all of these out of the exchanges.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.llm.anchor_sketch import repeated_anchor_sketch
 from racelake.llm.repeats import covered, keyed_texts, repeated_spans, same_row
 from racelake.llm.sequences import byte_symbols
 
@@ -38,7 +40,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_column: str =
     Other columns are ignored.
     """
     texts = keyed_texts(docs, id_column, text_column)
-    spans = repeated_spans(texts, byte_symbols, length, min(TRIGGER_BYTES, length))
+    trigger = min(TRIGGER_BYTES, length)
+    spans = repeated_spans(texts, byte_symbols, length, trigger, repeated_anchor_sketch(texts, byte_symbols, length, trigger))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from racelake.llm.anchor_sketch import MOST_BITS, repeated_anchor_sketch, sketch_bits
 from racelake.llm.repeats import keyed_texts, repeated_spans
-from racelake.llm.substring_dedup import remove_repeated_passages, word_symbols
+from racelake.llm.sequences import RangeHashes, anchor_runs, byte_symbols, word_symbols
+from racelake.llm.substring_dedup import remove_repeated_passages
 from racelake.llm.suffix_dedup import remove_repeated_strings
 
 SCHEMA = "doc_id long, text string, n_words string"
@@ -74,3 +77,23 @@ def test_equal_rows_share_their_spans(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(empty, sketch_bits=18).count() == remove_repeated_strings(empty).count() == 0
+
+
+def test_a_crowded_sketch_loses_no_repeat(spark):
+    """32,768 cells a row for more and more bytes: more passes in vain, and what
+    repeats always does."""
+    random.seed(5)
+    shared, passed = random.randbytes(300).hex(), []
+    for texts in (20, 200, 2000):
+        rows = [(i, random.randbytes(500).hex() + (shared if i < 2 else "")) for i in range(texts)]
+        keyed = keyed_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+        may_repeat = repeated_anchor_sketch(keyed, byte_symbols, 40, 8, bits=15)
+        sequence, first = byte_symbols([shared.encode()])
+        assert may_repeat(anchor_runs(RangeHashes(sequence), first, 40, 8).hashes).all()
+        passed.append(may_repeat(np.random.default_rng(1).integers(0, 2**63, 10_000).astype(np.uint64)).mean())
+    # 1,200, 12,000 and 120,000 anchors; the share with both cells hit twice.
+    assert passed[0] < 0.001 and passed[1] < 0.01 and 0.6 < passed[2] < 0.9
+
+
+def test_the_sketch_grows_with_the_texts_up_to_a_bound():
+    assert [sketch_bits(n) for n in (0, 10**6, 10**8, 10**12)] == [15, 22, 29, MOST_BITS]
