@@ -8,8 +8,11 @@ equal windows always meet under one anchor, at the same distance from it:
    repeat. Counting them needs one partially aggregated exchange of one row
    for each run, not for each window.
 2. Where one anchor occurs with several extents (the edges of a shared
-   passage), one run of each extent is opened into single windows, and these
-   are compared.
+   passage), one run of each extent is cut into blocks of windows, at the same
+   distances from the anchor everywhere. Windows can only be equal if the core
+   that all windows of their block hold is. Blocks that meet no equal core are
+   out, blocks whose extents agree too repeat whole, and only the others, those
+   right at an edge, are opened into single windows.
 
 No group is ever gathered in one task: groups are counted with map-side
 aggregation and looked up by joins whose large side can be split.
@@ -17,7 +20,9 @@ aggregation and looked up by joins whose large side can be split.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +31,14 @@ from pyspark.sql import functions as F
 
 from racelake.llm.components import own_exchange
 from racelake.llm.sequences import RangeHashes, anchor_runs, mix, slices
+from racelake.plans.staging import staged_for_block
 
 Symbols = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 #: Says for the hashes of anchors which may occur more than once.
 Filter = Callable[[np.ndarray], np.ndarray]
 
 _RUN = "row_id {id}, text_key long, start int, count int, shift int, anchor long, extent long"
-_WINDOW = "row_id {id}, text_key long, start int, at int, single boolean, anchor long, window long"
+_BLOCK = "row_id {id}, text_key long, start int, at int, single boolean, anchor long, core long, extent long, windows array<long>"
 
 
 def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -52,6 +58,7 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, window: int, gram: int, m
     that such windows cover: row_id, text_key, spans array<struct<start,end>>.
     Spans can overlap. may_repeat may drop anchors that occur once."""
     id_type = texts.schema["row_id"].dataType.simpleString()
+    block = math.isqrt(window - gram + 1)
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,59 +98,90 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, window: int, gram: int, m
                 own = slice(bounds[part.start], bounds[part.stop])
                 owner = np.repeat(np.arange(part.stop - part.start), np.diff(bounds[part.start : part.stop + 1]))
                 each = np.repeat(np.arange(len(owner)), count[own])
-                at = np.arange(len(each)) - np.repeat(np.cumsum(count[own]) - count[own], count[own])
-                begin = first[owner[each]] + start[own][each] + at
-                distance = (shift[own][each] - at).astype(np.uint64)
-                rows = pa.array(owner[each] + part.start)
+                at = start[own][each] + np.arange(len(each)) - np.repeat(np.cumsum(count[own]) - count[own], count[own])
+                begin = first[owner[each]] + at
+                distance = start[own][each] + shift[own][each] - at
+                windows = mix(hashes.of(begin, begin + window) ^ mix(distance.astype(np.uint64)))
+                # Blocks begin where the run or the distance's multiple of a block does.
+                number = distance // block
+                lead = np.flatnonzero((np.diff(each, prepend=-1) != 0) | (np.diff(number, prepend=-1) != 0))
+                size = np.diff(lead, append=len(each))
+                middle = begin[lead] + distance[lead] - number[lead] * block
+                core = hashes.of(middle, middle - (block - 1) + window)
+                extent = hashes.of(begin[lead], begin[lead] + size - 1 + window)
+                shape = (size.astype(np.uint64) << np.uint64(32)) | distance[lead].astype(np.uint64)
+                run = each[lead]
+                rows = pa.array(owner[run] + part.start)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("row_id").take(rows),
                         batch.column("text_key").take(rows),
-                        pa.array(start[own][each]),
-                        pa.array((start[own][each] + at).astype(np.int32)),
-                        pa.array(single[own][each]),
-                        pa.array(anchor[own][each]),
-                        pa.array(mix(hashes.of(begin, begin + window) ^ mix(distance)).view(np.int64)),
+                        pa.array(start[own][run]),
+                        pa.array(at[lead].astype(np.int32)),
+                        pa.array(single[own][run]),
+                        pa.array(anchor[own][run]),
+                        pa.array(mix(core ^ mix(number[lead].astype(np.uint64))).view(np.int64)),
+                        pa.array(mix(extent ^ mix(shape)).view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.append(lead, len(each)).astype(np.int32)), pa.array(windows.view(np.int64))),
                     ],
-                    names=["row_id", "text_key", "start", "at", "single", "anchor", "window"],
+                    names=["row_id", "text_key", "start", "at", "single", "anchor", "core", "extent", "windows"],
                 )
 
-    runs = texts.mapInArrow(find_runs, _RUN.format(id=id_type))
-    # first() takes all columns from one row of the group; any copy serves.
-    kinds = runs.groupBy("anchor", "extent").agg(
-        F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("row_id", "text_key", "start", "count", "shift"))
-    )
-    copied = kinds.where("copies > 1").select(own_exchange("anchor").alias("key"), F.col("extent").alias("same"))
-    whole = runs.join(copied, (own_exchange("anchor") == F.col("key")) & (F.col("extent") == F.col("same")), "left_semi").select(
-        "row_id", "text_key", F.struct("start", (F.col("start") + F.col("count") + (window - 1)).alias("end")).alias("span")
-    )
-
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("extents")).where("extents > 1").select(own_exchange("anchor").alias("key"))
-    edges = (
-        kinds.join(several, own_exchange("anchor") == F.col("key"), "left_semi")
-        .groupBy("row_id", "text_key")
-        .agg(F.collect_list(F.struct("start", "count", "shift", "anchor", (F.col("copies") == 1).alias("single"))).alias("runs"))
-    )
-    windows = (
-        texts.join(edges, same_row(texts, edges))
-        .select(texts["row_id"], texts["text_key"], "text", "runs")
-        .mapInArrow(open_runs, _WINDOW.format(id=id_type))
-    )
-    shared = (
-        windows.groupBy("anchor", "window")
-        .agg(F.count(F.lit(1)).alias("found"))
-        .where("found > 1")
-        .select(own_exchange("anchor").alias("key"), F.col("window").alias("same"))
-    )
-    partly = (
-        windows.where("single")
-        .join(shared, (own_exchange("anchor") == F.col("key")) & (F.col("window") == F.col("same")), "left_semi")
-        .groupBy("row_id", "text_key", "start")
-        .agg(F.min("at").alias("from"), F.max("at").alias("to"))
-        .select("row_id", "text_key", F.struct(F.col("from").alias("start"), (F.col("to") + window).alias("end")).alias("span"))
-    )
-    # Rows equal in id and text bring the same spans; a set holds them once.
-    return whole.unionByName(partly).groupBy("row_id", "text_key").agg(F.collect_set("span").alias("spans"))
+    with ExitStack() as stored:
+
+        def store(df: DataFrame) -> DataFrame:
+            return stored.enter_context(staged_for_block(df, "repeats"))
+
+        runs = store(texts.mapInArrow(find_runs, _RUN.format(id=id_type)))
+        # first() takes all columns from one row of the group; any copy serves.
+        kinds = runs.groupBy("anchor", "extent").agg(
+            F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("row_id", "text_key", "start", "count", "shift"))
+        )
+        copied = kinds.where("copies > 1").select(own_exchange("anchor").alias("key"), F.col("extent").alias("same"))
+        whole = runs.join(copied, (own_exchange("anchor") == F.col("key")) & (F.col("extent") == F.col("same")), "left_semi").select(
+            "row_id", "text_key", F.struct("start", (F.col("start") + F.col("count") + (window - 1)).alias("end")).alias("span")
+        )
+
+        several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("extents")).where("extents > 1").select(own_exchange("anchor").alias("key"))
+        edges = (
+            kinds.join(several, own_exchange("anchor") == F.col("key"), "left_semi")
+            .groupBy("row_id", "text_key")
+            .agg(F.collect_list(F.struct("start", "count", "shift", "anchor", (F.col("copies") == 1).alias("single"))).alias("runs"))
+        )
+        blocks = (
+            texts.join(edges, same_row(texts, edges))
+            .select(texts["row_id"], texts["text_key"], "text", "runs")
+            .mapInArrow(open_runs, _BLOCK.format(id=id_type))
+        )
+        met = (
+            blocks.groupBy("anchor", "core", "extent")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("anchor", "core")
+            .agg(F.sum("n").alias("n"), (F.count(F.lit(1)) == 1).alias("equal"))
+            .where("n > 1")
+            .select(own_exchange("anchor").alias("key"), F.col("core").alias("same"), "equal")
+        )
+        met_blocks = store(blocks.join(met, (own_exchange("anchor") == F.col("key")) & (F.col("core") == F.col("same"))).drop("key", "same", "core", "extent"))
+
+        windows = met_blocks.where("not equal").select("*", F.posexplode("windows").alias("place", "window"))
+        shared = (
+            windows.groupBy("anchor", "window")
+            .agg(F.count(F.lit(1)).alias("found"))
+            .where("found > 1")
+            .select(own_exchange("anchor").alias("key"), F.col("window").alias("same"))
+        )
+        found = windows.where("single").join(shared, (own_exchange("anchor") == F.col("key")) & (F.col("window") == F.col("same")), "left_semi")
+        place = F.col("at") + F.col("place")
+        # All windows of a run hold its anchor, so those found cover one span.
+        partly = (
+            found.select("row_id", "text_key", "start", place.alias("from"), place.alias("to"))
+            .unionByName(met_blocks.where("single and equal").select("row_id", "text_key", "start", F.col("at").alias("from"), (F.col("at") + F.size("windows") - 1).alias("to")))
+            .groupBy("row_id", "text_key", "start")
+            .agg(F.min("from").alias("from"), F.max("to").alias("to"))
+            .select("row_id", "text_key", F.struct(F.col("from").alias("start"), (F.col("to") + window).alias("end")).alias("span"))
+        )
+        # Rows equal in id and text bring the same spans; a set holds them once.
+        return whole.unionByName(partly).groupBy("row_id", "text_key").agg(F.collect_set("span").alias("spans")).checkpoint()
 
 
 def covered(spans: pa.ListArray, row: int, size: int) -> np.ndarray:
