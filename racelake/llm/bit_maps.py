@@ -4,10 +4,15 @@ too much through but lose nothing."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLOCK_BYTES = 4096
+#: Bounds of a map of keys as powers of two; the largest takes 64 MB.
+LEAST_BITS, MOST_BITS = 15, 29
+#: A map has at least so many bits for each key, up to the bound above.
+BITS_PER_KEY = 8
 
 
 def bit_map(cells: DataFrame, column: str, bits: int) -> np.ndarray:
@@ -24,3 +29,22 @@ def bit_map(cells: DataFrame, column: str, bits: int) -> np.ndarray:
 def has(packed: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """Which of the numbers are in the map."""
     return (packed[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
+
+
+def may_be_among(key: str, rows: DataFrame) -> Column:
+    """Whether a row's key, a 64-bit hash, may be among those of other rows.
+
+    Never false for one that is. It keeps rows without a partner out of the
+    exchange of a join, which matters where they carry long texts. The map is
+    sized by the number of rows; beyond some 10^8 it stops growing, and more and
+    more rows pass in vain.
+    """
+    bits = min(max((BITS_PER_KEY * rows.count()).bit_length(), LEAST_BITS), MOST_BITS)
+    cells = rows.select(F.shiftrightunsigned(key, 64 - bits).alias("cell"))
+    known = rows.sparkSession.sparkContext.broadcast(bit_map(cells, "cell", 1 << bits))
+
+    @F.pandas_udf("boolean")
+    def among(keys: pd.Series) -> pd.Series:
+        return pd.Series(has(known.value, (keys.to_numpy(np.int64).view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)))
+
+    return among(key)

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from racelake.llm.bit_maps import may_be_among
 from racelake.llm.components import own_exchange
 from racelake.llm.sequences import RangeHashes, anchor_runs, mix, slices
 from racelake.plans.staging import staged_for_block
@@ -143,14 +144,15 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, window: int, gram: int, m
         )
 
         several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("extents")).where("extents > 1").select(own_exchange("anchor").alias("key"))
-        edges = (
+        edges = store(
             kinds.join(several, own_exchange("anchor") == F.col("key"), "left_semi")
             .groupBy("row_id", "text_key")
             .agg(F.collect_list(F.struct("start", "count", "shift", "anchor", (F.col("copies") == 1).alias("single"))).alias("runs"))
         )
+        with_edges = texts.where(may_be_among("text_key", edges))
         blocks = (
-            texts.join(edges, same_row(texts, edges))
-            .select(texts["row_id"], texts["text_key"], "text", "runs")
+            with_edges.join(edges, same_row(with_edges, edges))
+            .select(with_edges["row_id"], with_edges["text_key"], "text", "runs")
             .mapInArrow(open_runs, _BLOCK.format(id=id_type))
         )
         met = (
@@ -184,6 +186,15 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, window: int, gram: int, m
         return whole.unionByName(partly).groupBy("row_id", "text_key").agg(F.collect_set("span").alias("spans")).checkpoint()
 
 
+def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each keyed text with its spans, NULL if it has none: row_id, text, spans.
+    Texts without spans stay where they are; only the others are exchanged."""
+    repeats = may_be_among("text_key", spans)
+    held, free = texts.where(repeats), texts.where(~repeats)
+    joined = held.join(spans, same_row(held, spans), "left").select(held["row_id"], "text", "spans")
+    return joined.unionByName(free.select("row_id", "text"), allowMissingColumns=True)
+
+
 def covered(spans: pa.ListArray, row: int, size: int) -> np.ndarray:
     """Which of a text's symbols lie in its spans."""
     bounds = spans.offsets

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.llm.anchor_sketch import repeated_anchor_sketch
-from racelake.llm.repeats import covered, keyed_texts, repeated_spans, same_row
+from racelake.llm.repeats import covered, keyed_texts, repeated_spans, with_spans
 from racelake.llm.sequences import word_symbols
 
 GRAM_WORDS = 8
@@ -58,8 +58,7 @@ def remove_repeated_passages(
 
     id_type = texts.schema["row_id"].dataType.simpleString()
     return (
-        texts.join(spans, same_row(texts, spans), "left")
-        .select(texts["row_id"], "text", "spans")
+        with_spans(texts, spans)
         .mapInArrow(remove, f"row_id {id_type}, n_words long, n_removed long, kept binary")
         .select(F.col("row_id").alias(id_column), "n_words", "n_removed", F.col("kept").cast("string").alias("kept_text"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.llm.anchor_sketch import repeated_anchor_sketch
-from racelake.llm.repeats import covered, keyed_texts, repeated_spans, same_row
+from racelake.llm.repeats import covered, keyed_texts, repeated_spans, with_spans
 from racelake.llm.sequences import byte_symbols
 
 #: Length of what is hashed for a trigger. Short ones also meet in common phrases
@@ -60,8 +60,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_column: str =
 
     id_type = texts.schema["row_id"].dataType.simpleString()
     return (
-        texts.join(spans, same_row(texts, spans), "left")
-        .select(texts["row_id"], "text", "spans")
+        with_spans(texts, spans)
         .mapInArrow(remove, f"row_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("row_id", id_column)
     )

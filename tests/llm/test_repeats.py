@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from racelake.llm.anchor_sketch import MOST_BITS, repeated_anchor_sketch, sketch_bits
+from racelake.llm.bit_maps import may_be_among
 from racelake.llm.repeats import keyed_texts, repeated_spans
 from racelake.llm.sequences import RangeHashes, anchor_runs, byte_symbols, word_symbols
 from racelake.llm.substring_dedup import remove_repeated_passages
@@ -97,3 +98,11 @@ def test_a_crowded_sketch_loses_no_repeat(spark):
 
 def test_the_sketch_grows_with_the_texts_up_to_a_bound():
     assert [sketch_bits(n) for n in (0, 10**6, 10**8, 10**12)] == [15, 22, 29, MOST_BITS]
+
+
+def test_a_map_of_keys_loses_none_and_passes_few_others(spark):
+    keys = keyed_texts(spark.range(20_000).selectExpr("id", "string(id) as text"), "id", "text")
+    known = keys.where("row_id % 10 = 0")
+    passed = keys.where(may_be_among("text_key", known)).selectExpr("count_if(row_id % 10 = 0) as known", "count_if(row_id % 10 > 0) as others").first()
+    assert passed.known == 2_000 and passed.others < 18_000 / 8
+    assert keys.where(may_be_among("text_key", known.limit(0))).isEmpty()
