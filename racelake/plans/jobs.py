@@ -3,9 +3,9 @@
 Each job takes a SparkSession and the folder holding ``race_results``,
 ``late_results`` and ``country_codes`` (Parquet), and returns a DataFrame.
 Jobs that build a table or view publish it under its name in the catalog (see
-``warehouse``), in place of the version before, and return it. Questions on the
-star schema read the published tables, which are built anew only after the
-input files have changed.
+``warehouse``), in place of the version before, and return it. Questions and
+audits read the published tables, which are built anew only after the input
+files have changed.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_results(_raw(spark, folder))
+    return Warehouse(spark, folder).read("silver.clean_results")
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -196,8 +196,7 @@ def dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_row_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Rows before and after cleaning and the share dropped."""
-    raw = _raw(spark, folder)
-    return audits.audit_row_loss(raw, cleaning.clean_results(raw))
+    return audits.audit_row_loss(_raw(spark, folder), _clean(spark, folder))
 
 
 def audit_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,8 +217,7 @@ def audit_performance_columns(spark: SparkSession, folder: str) -> DataFrame:
 def audit_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking each cleaning rule, in cleaned and in parsed rows."""
     parsed = parsing.parse_results(_raw(spark, folder))
-    clean = cleaning.clean_parsed(parsed)
-    return audits.audit_rule_violations({"clean": clean, "parsed": parsed})
+    return audits.audit_rule_violations({"clean": _clean(spark, folder), "parsed": parsed})
 
 
 def audit_speed_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,11 +315,10 @@ def audit_orphan_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of the raw and cleaned tables."""
-    raw = _raw(spark, folder)
     return profiling.profile_shape(
         {
-            "raw": (raw, len(RAW_RESULT_COLUMNS)),
-            "clean": (cleaning.clean_results(raw), len(CLEAN_COLUMNS)),
+            "raw": (_raw(spark, folder), len(RAW_RESULT_COLUMNS)),
+            "clean": (_clean(spark, folder), len(CLEAN_COLUMNS)),
         }
     )
 
@@ -432,11 +429,8 @@ def athlete_results_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_course_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return, per race and length, the record performance and who
-    set it. The cleaned rows are read twice (records, then holders), so they
-    are stored while the records are computed, then removed."""
-    with staged_for_block(_clean(spark, folder), "clean_results") as silver:
-        return stage(reports.event_course_records(silver), "event_course_records")
+    """Write and return, per race and length, the record performance and who set it."""
+    return stage(reports.event_course_records(_clean(spark, folder)), "event_course_records")
 
 
 # ------------------------------------------------------------ current results
