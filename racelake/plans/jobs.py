@@ -17,6 +17,7 @@ from racelake.operators import (
     cleaning,
     diagnostics,
     distributions,
+    identities,
     parsing,
     profiling,
     reports,
@@ -474,3 +475,16 @@ def athlete_retention(spark: SparkSession, folder: str) -> DataFrame:
 def event_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Race names that differ only in case or white space, with the main one."""
     return standings.event_name_variants(_clean(spark, folder))
+
+
+# ------------------------------------------------------------------- athletes
+
+
+def complete_athletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Results that lack an athlete's traits, filled in from the athlete's other results."""
+    return identities.complete_athletes(_raw(spark, folder))
+
+
+def schedule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Athletes with results in two different races on the same day."""
+    return identities.schedule_conflicts(_valid(spark, folder), event_name_variants(spark, folder))
