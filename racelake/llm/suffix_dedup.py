@@ -17,7 +17,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from racelake.llm.anchor_sketch import repeated_anchor_sketch
 from racelake.llm.repeats import covered, keyed_texts, repeated_spans, with_spans
