@@ -34,7 +34,8 @@ def test_trusted_documents(spark):
     docs = spark.range(100).selectExpr("id as doc_id", "'text' as text")
     ids = docs.where("doc_id < 30").select("doc_id").unionByName(spark.createDataFrame([(None,)], "doc_id long"))
     assert {r.doc_id for r in trusted_documents(docs, ids).collect()} == set(range(30))
-    some = {r.doc_id for r in trusted_documents(docs, ids, most=10).collect()}
-    assert len(some) == 10 and some == {r.doc_id for r in trusted_documents(docs.repartition(5), ids, most=10).collect()}
+    many, most = spark.range(60_000).selectExpr("id as doc_id", "'text' as text"), spark.range(0, 60_000, 2).selectExpr("cast(id as int) as doc_id")
+    chosen = {r.doc_id for r in trusted_documents(many, most).collect()}
+    assert chosen == set(range(0, 60_000, 2)) and chosen == {r.doc_id for r in trusted_documents(many.repartition(5), most).collect()}
     plan = trusted_documents(docs, ids)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
