@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_texts
+from racelake.llm import jaccard_join
 from racelake.llm.decontamination import find_benchmark_passages
 from racelake.llm.html_text import _main_text, extract_main_text
 from racelake.llm.jaccard_join import _whole_sets, keep_one_of_each_group, link_similar_texts
@@ -66,6 +67,13 @@ def test_equal_rows_are_compared_once(spark):
     assert Counter(r.component_id for r in link_similar_texts(docs).collect()) == {5: 60, 8: 1}
 
 
+def test_maps_of_tokens_grow_with_the_corpus(spark, monkeypatch):
+    """In a full map every token seems shared, and sets without a near copy stay."""
+    sets = spark.range(400).selectExpr("id as text_key", "transform(sequence(0, 199), i -> shiftrightunsigned(xxhash64(id, i), i % 2)) as tokens")
+    monkeypatch.setattr(jaccard_join, "TOKEN_BITS", (12, 30))
+    assert jaccard_join._without_unique_ones(sets, Fraction(85, 100)).count() == 0
+
+
 def test_benchmark_passages(spark):
     docs = [(1, "x One two, THREE four five y"), (2, "two three"), (3, None), (4, "one two three"), (4, "one two three")]
     items = [(7, "one two three four"), (8, "Two-three"), (None, "five y"), (9, None), (10, "!")]
