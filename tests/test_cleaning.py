@@ -202,3 +202,9 @@ def test_preview_rows_is_ordered_and_filtered(spark):
     df = rows(spark, {"athlete_country": "XXX", "source_athlete_id": 3}, {"athlete_country": "XXX", "source_athlete_id": 1}, {})
     out = preview_rows(df, ["source_athlete_id", "athlete_country"], F.col("athlete_country") == "XXX", n=1)
     assert [tuple(r) for r in out.collect()] == [(1, "XXX")]
+
+
+def test_rows_are_exchanged_before_they_are_sorted(spark):
+    """Combining wide rows that hardly repeat would sort and spill all of them twice."""
+    plan = clean_results(rows(spark, {}, {}))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan.split("Exchange hashpartitioning")[1]
