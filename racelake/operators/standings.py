@@ -32,8 +32,12 @@ def current_results(valid: DataFrame, stored: DataFrame | None = None) -> DataFr
     # Fewer seconds or more kilometres are better; a row has one of the two.
     latest = F.max(F.struct("landed_at", (-F.col("performance_seconds")).alias("fast"), F.col("performance_km").alias("far")))
     differs = [~F.min(c).eqNullSafe(F.max(c)) for c in ("performance_seconds", "performance_km")]
+    # Few rows share an edition and athlete, so they are exchanged before they are
+    # sorted, not sorted on both sides. The length, a decimal number, would be
+    # compared in a normal form and need another exchange.
     return (
-        rows.groupBy("athlete_id", *EDITION)
+        rows.repartition("athlete_id", "event_name", "event_dates", "event_unit")
+        .groupBy("athlete_id", *EDITION)
         .agg(latest.alias("latest"), (F.bool_or("revised") | differs[0] | differs[1]).alias("revised"), F.max("athlete_gender").alias("athlete_gender"))
         .select(
             "athlete_id",

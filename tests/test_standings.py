@@ -97,3 +97,9 @@ def test_stored_in_two_steps_as_in_one(spark, odd_dir):
     places = jobs.race_rankings(spark, odd_dir)
     assert places.count() == merged.count()
     assert places.where("place > finishers or gender_place > place or gap < 0").isEmpty()
+
+
+def test_current_results_exchange_rows_before_they_are_sorted(spark):
+    columns = "athlete_id long, event_name string, event_dates string, event_value double, event_unit string, performance_seconds long, performance_km double, landed_at timestamp, athlete_gender string"
+    plan = standings.current_results(spark.createDataFrame([], columns))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan.split("Exchange hashpartitioning")[1]
