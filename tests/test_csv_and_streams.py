@@ -45,6 +45,11 @@ def test_records_bind_by_header_and_skip_noise(spark):
     assert (b.athlete_country, b.athlete_club, b.file_name) == ("NOR", None, "b.csv")
 
 
+def test_a_field_of_one_null_character_is_text(spark):
+    line = spark.createDataFrame([("\0,,x",)], "line string")
+    assert line.select(csv_text.fields(line.line, 3).alias("f")).first().f == ["\0", None, "x"]
+
+
 def test_manifest_and_header_check(spark):
     lines = _files(spark)
     man = {r.file_name: (r.file_size, r.rows) for r in csv_text.manifest(lines).collect()}

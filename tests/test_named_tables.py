@@ -14,6 +14,13 @@ from racelake.settings import COUNTRY_DDL, RAW_RESULT_DDL
 ROW = (2019, "05.01.2019", "Lake Run", "50km", 10, "5:00:00 h", None, "GER", 1980.0, "M", "M35", "10.0", 1)
 
 
+@pytest.fixture(autouse=True)
+def no_tables(spark):
+    """Other tests of the session leave tables in these schemas."""
+    for schema in ("bronze", "silver", "gold", "trial"):
+        spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """Input tables of one result each, made up for the tests."""
