@@ -79,3 +79,20 @@ def test_clean_stream_needs_state_on_disk(spark, tmp_path):
     with pytest.raises(ValueError, match="RocksDB"):
         run_clean_stream(spark, "raw", "clean", str(tmp_path))
     spark.conf.set(STATE_STORE, kept)
+
+
+def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
+    for i in range(80):
+        (tmp_path / "in" / f"day={i}").mkdir(parents=True)
+        (tmp_path / "in" / f"day={i}" / "c.csv").write_text(f"country_code,country_name,continent\nC{i},Land {i},Europe\n")
+    context, paths = spark.sparkContext, [str(tmp_path / p) for p in ("in", "raw", "cp")]
+
+    def stage_after(mark):
+        context.setJobGroup(mark, mark)
+        context.parallelize([1], 1).count()
+        return max(s for j in context.statusTracker().getJobIdsForGroup(mark) for s in context.statusTracker().getJobInfo(j).stageIds)
+
+    first = stage_after(f"{tmp_path} before")
+    assert ingest_countries(spark, *paths).input_rows == 80
+    stages = [context.statusTracker().getStageInfo(s) for s in range(first, stage_after(f"{tmp_path} after"))]
+    assert max(s.numTasks for s in stages if s) <= 32
