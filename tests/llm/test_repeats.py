@@ -1,15 +1,17 @@
 """Repeated passages and strings against a search of all windows."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from racelake.llm.anchor_sketch import MOST_BITS, repeated_anchor_sketch, sketch_bits
 from racelake.llm.bit_maps import may_be_among
 from racelake.llm.repeats import keyed_texts, repeated_spans
-from racelake.llm.sequences import RangeHashes, anchor_runs, byte_symbols, word_symbols
+from racelake.llm.sequences import RangeHashes, anchor_runs, byte_symbols, sliced_texts, slices, word_symbols
 from racelake.llm.substring_dedup import remove_repeated_passages
 from racelake.llm.suffix_dedup import remove_repeated_strings
 
@@ -106,3 +108,13 @@ def test_a_map_of_keys_loses_none_and_passes_few_others(spark):
     passed = keys.where(may_be_among("text_key", known)).selectExpr("count_if(row_id % 10 = 0) as known", "count_if(row_id % 10 > 0) as others").first()
     assert passed.known == 2_000 and passed.others < 18_000 / 8
     assert keys.where(may_be_among("text_key", known.limit(0))).isEmpty()
+
+
+def test_texts_are_copied_one_slice_at_a_time():
+    column = pa.array([b"x" * 100_000] * 200 + [b"", b"end"])
+    tracemalloc.start()
+    seen = [(part, sum(map(len, texts))) for part, texts in sliced_texts(column)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [part for part, _ in seen] == list(slices(column.to_pylist()))
+    assert sum(size for _, size in seen) == 20_000_003 and peak < 2_000_000
