@@ -82,6 +82,14 @@ def test_empty_table(spark):
     assert remove_repeated_passages(empty, sketch_bits=18).count() == remove_repeated_strings(empty).count() == 0
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_strings])
+def test_texts_without_repeats_take_one_python_process_a_task(spark, remove, capsys):
+    remove(spark.createDataFrame(corpus(), SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    # The last branch holds the texts without repeats, which go straight to the removal.
+    assert plan.count("MapInArrow") == 2 and "ArrowEvalPython" not in plan.split("MapInArrow")[-1]
+
+
 def test_a_crowded_sketch_loses_no_repeat(spark):
     """32,768 cells a row for more and more bytes: more passes in vain, and what
     repeats always does."""
