@@ -4,12 +4,13 @@ All rows are made up for the tests."""
 
 import itertools
 
+import pyarrow as pa
 import pytest
 
 from racelake.plans.named_tables import comment_of
 from racelake.settings import RESULT_CSV_HEADERS
 from racelake.streaming.clean_stream import STATE_STORE, run_clean_stream
-from racelake.streaming.ingest import ingest_countries
+from racelake.streaming.ingest import _bind, ingest_countries
 from racelake.streaming.named_streams import Target, ingest_inbox, stream_results
 
 HEADER = ",".join(RESULT_CSV_HEADERS)
@@ -96,3 +97,13 @@ def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
     assert ingest_countries(spark, *paths).input_rows == 80
     stages = [context.statusTracker().getStageInfo(s) for s in range(first, stage_after(f"{tmp_path} after"))]
     assert max(s.numTasks for s in stages if s) <= 32
+
+
+def test_only_doubtful_records_are_checked_for_faults():
+    landed = {"f0": ["year", "2019", "+2019", "x", None], "f1": ["name", "a", "b", "c", "d"]}
+    batch = pa.RecordBatch.from_pydict({**landed, "file": ["file:/in/a.csv"] * 5, "text": pa.nulls(5, pa.string()), "reason": pa.nulls(5, pa.string())})
+    types = {"name": "string", "year": "int"}
+    (every,) = _bind(iter([batch]), types, "/in")
+    assert every.select(["name", "plain"]).to_pylist() == [{"name": n, "plain": p} for n, p in zip("abcd", (True, False, False, True), strict=True)]
+    (doubtful,) = _bind(iter([batch]), types, "/in", faults_only=True)
+    assert doubtful.column("landed").to_pylist() == [{"f0": "+2019", "f1": "b"}, {"f0": "x", "f1": "c"}]
