@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from racelake.functions.rules import is_stage_race
 from racelake.operators import audits, diagnostics, distributions, reports
 from racelake.operators.cleaning import clean_results, rejected_results
 from racelake.operators.star import build_star
@@ -208,3 +209,9 @@ def test_rows_are_exchanged_before_they_are_sorted(spark):
     """Combining wide rows that hardly repeat would sort and spill all of them twice."""
     plan = clean_results(rows(spark, {}, {}))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_stage_races_by_every_word(spark):
+    names = {"3. Etappe Nord": True, "Etape 2": True, "2ÈME ÉTAPE": True, "Lake Stage  4": True, "Stage Race": False, "Backstage 1": False, "Tape Run": False, None: None}
+    df = spark.createDataFrame([(n,) for n in names], "event_name string")
+    assert {r.event_name: r.stage for r in df.select("event_name", is_stage_race().alias("stage")).collect()} == names
